@@ -156,14 +156,21 @@ def close_period_rerun(spark: SparkSession, folder: str, start: date = YEAR_STAR
     return rerun.stored_report([report_period(end + timedelta(days=1))])
 
 
-def close_year(spark: SparkSession, folder: str, start: date = YEAR_START, end: date = YEAR_END) -> DataFrame:
-    """Marts for the whole year, then one Form 101 report per month."""
-    c = Close.fresh(spark, folder, "close-year")
+def close_year_into(spark: SparkSession, folder: str, purpose: str = "close-year",
+                    start: date = YEAR_START, end: date = YEAR_END) -> Close:
+    """Marts for the whole year, then one Form 101 report per month, in a new warehouse."""
+    c = Close.fresh(spark, folder, purpose)
     c.opening(start - timedelta(days=1))
     c.turnover(start, end)
     c.balances(start, end)
-    periods = c.reports_by_month(start, end)
-    return c.stored_report(periods)
+    c.reports_by_month(start, end)
+    return c
+
+
+def close_year(spark: SparkSession, folder: str, start: date = YEAR_START, end: date = YEAR_END) -> DataFrame:
+    """Marts for the whole year, then one Form 101 report per month."""
+    c = close_year_into(spark, folder, "close-year", start, end)
+    return c.stored_report()
 
 
 def period_turnover(spark: SparkSession, folder: str, start: date = date(2018, 4, 1),

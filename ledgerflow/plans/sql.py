@@ -216,3 +216,26 @@ def f101_reports(on_dates: list[date]) -> str:
 
 FORM_101_JANUARY_2018 = f101_reports([date(2018, 2, 1)])
 FORM_101_MONTHS_2018 = f101_reports([add_months(date(2018, 2, 1), i) for i in range(12)])
+
+
+TYPED_POSTINGS = TYPED_INPUTS + "\nSELECT * FROM p"
+TYPED_BALANCES = TYPED_INPUTS + "\nSELECT * FROM bal"
+TYPED_ACCOUNTS = TYPED_INPUTS + "\nSELECT * FROM acc"
+TYPED_CURRENCIES = TYPED_INPUTS + "\nSELECT * FROM cur"
+TYPED_RATES = TYPED_INPUTS + "\nSELECT * FROM rt"
+TYPED_LEDGER = TYPED_INPUTS + "\nSELECT * FROM led"
+
+TYPED_ROW_COUNTS = TYPED_INPUTS + """
+SELECT 'ft_posting_f' AS table_name, count(*) AS rows FROM p
+UNION ALL SELECT 'ft_balance_f', count(*) FROM bal
+UNION ALL SELECT 'md_account_d', count(*) FROM acc
+UNION ALL SELECT 'md_currency_d', count(*) FROM cur
+UNION ALL SELECT 'md_exchange_rate_d', count(*) FROM rt
+UNION ALL SELECT 'md_ledger_account_s', count(*) FROM led
+"""
+
+ACCOUNTS_AFTER_DELIVERY = TYPED_INPUTS + """
+SELECT a.* FROM acc a
+WHERE NOT EXISTS (SELECT 1 FROM acc_delta d WHERE d.data_actual_date = a.data_actual_date AND d.account_rk = a.account_rk)
+UNION ALL SELECT * FROM acc_delta
+"""

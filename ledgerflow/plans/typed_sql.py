@@ -31,6 +31,16 @@ acc AS (
            substr(currency_code, 1, 3) AS currency_code
     FROM md_account_d
 ),
+acc_delta AS (
+    SELECT CAST(data_actual_date AS DATE) AS data_actual_date,
+           CAST(data_actual_end_date AS DATE) AS data_actual_end_date,
+           account_rk::BIGINT AS account_rk,
+           substr(account_number, 1, 20) AS account_number,
+           substr(char_type, 1, 1) AS char_type,
+           currency_rk::BIGINT AS currency_rk,
+           substr(currency_code, 1, 3) AS currency_code
+    FROM md_account_d_delta
+),
 rates_all AS (
     SELECT CAST(data_actual_date AS DATE) AS data_actual_date,
            CAST(data_actual_end_date AS DATE) AS data_actual_end_date,
