@@ -39,13 +39,13 @@ def account_version_on(
     each row meets only the versions of its own account.
     """
     v = accounts.select(
-        "account_rk",
+        F.col("account_rk").alias("_acc"),
         F.col("data_actual_date").alias("_start"),
         F.col("data_actual_end_date").alias("_end"),
         *columns,
     )
-    cond = (keys["account_rk"] == v["account_rk"]) & valid_on(keys[day], v["_start"], v["_end"])
-    joined = keys.join(v, cond, "left").drop(v["account_rk"])
+    cond = (F.col("account_rk") == F.col("_acc")) & valid_on(F.col(day), F.col("_start"), F.col("_end"))
+    joined = keys.join(v, cond, "left").drop("_acc")
     picked = latest_per_key(joined, ["account_rk", day], ["_start", "_end", *columns])
     return picked.drop("_start", "_end")
 

@@ -26,11 +26,11 @@ from ledgerflow.operators.lookup import account_version_on, latest_account_versi
 ZERO = F.lit(0).cast(MONEY)
 
 
-def posting_legs(postings: DataFrame, start: date, end: date) -> DataFrame:
+def posting_legs(postings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """``(on_date, account_rk, debit, credit)``: one row per side of each posting
-    dated in ``[start, end]``.  Repeats stay; an account on both sides of a
-    posting gets both legs."""
-    p = postings.where(F.col("oper_date").between(F.lit(start), F.lit(end)))
+    dated in ``[start, end]`` (all dates when no bounds are given).  Repeats
+    stay; an account on both sides of a posting gets both legs."""
+    p = postings if start is None else postings.where(F.col("oper_date").between(F.lit(start), F.lit(end)))
     legs = F.array(
         F.struct(
             F.col("debet_account_rk").alias("account_rk"),
