@@ -90,7 +90,7 @@ def invalid_account_types(accounts: DataFrame) -> DataFrame:
     """Account versions whose type is not the Cyrillic asset or liability letter
     (exact code point comparison), with the code point of the type."""
     bad = accounts.where(~F.col("char_type").isin(ASSET, LIABILITY) | F.col("char_type").isNull())
-    code = F.conv(F.hex(F.encode(F.substring("char_type", 1, 1), "UTF-32BE")), 16, 10).cast("int")
+    code = F.ascii(F.col("char_type"))  # the code point of the first character
     return bad.select("data_actual_date", "account_rk", "char_type", code.alias("code_point"))
 
 
