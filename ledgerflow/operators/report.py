@@ -38,47 +38,83 @@ def chart_in_period(ledger: DataFrame, lo: date, hi: date) -> DataFrame:
     return latest_per_key(c, ["ledger_account"], ["start_date", "end_date", "chapter"])
 
 
-def f101(
+def _periods_of(on_dates: Sequence[date]) -> list[tuple[date, date, date]]:
+    """``(from_date, to_date, opening_day)`` of each report date."""
+    out = []
+    for d in on_dates:
+        lo, hi = report_period(d)
+        out.append((lo, hi, lo - timedelta(days=1)))
+    return out
+
+
+def _period_array(periods: list[tuple[date, date, date]]) -> Column:
+    return F.array(*[
+        F.struct(F.lit(lo).alias("from_date"), F.lit(hi).alias("to_date"), F.lit(od).alias("opening_day"))
+        for lo, hi, od in periods
+    ])
+
+
+def f101_reports(
     accounts: DataFrame,
     ledger: DataFrame,
     balances: DataFrame,
     turnover: DataFrame,
-    on_date: date,
+    on_dates: Sequence[date],
     local_codes: Sequence[str] = LOCAL_CURRENCY_CODES,
 ) -> DataFrame:
-    """Trial balance for the month ending the day before ``on_date``.
-
-    ``balances`` is the balance mart (it must hold the day before the period
-    and the period's last day); ``turnover`` the turnover mart.  Accounts are
-    those with a version overlapping the period; each measure is a rouble sum,
-    split into rouble accounts (``_rub``), foreign-currency accounts (``_val``)
-    and both (``_total``); missing values count as zero.
+    """Form 101 trial balances for several report dates in one plan.
+
+    Each report covers the month ending the day before its date.  Every
+    account version, chart row and turnover row is expanded only into the
+    periods it overlaps (a short list of parameters), so the marts are
+    scanned once however many reports are built, and nothing is paired by a
+    cross join.
+
+    ``balances`` must hold the day before each period and each period's last
+    day; ``turnover`` the periods' days.  Per period, accounts are those with
+    a version overlapping it (the latest such version applies); each measure
+    is a rouble sum, split into rouble accounts (``_rub``), foreign-currency
+    accounts (``_val``) and both (``_total``); missing values count as zero.
+    The chapter comes from the chart row of the account's five-digit prefix in
+    force during the period (a NULL end never matches).
     """
-    lo, hi = report_period(on_date)
-    opening_day = lo - timedelta(days=1)
-    acc = accounts_in_period(accounts, lo, hi)
-    b_in = balances.where(F.col("on_date") == F.lit(opening_day)).select(
-        "account_rk", F.col("balance_out_rub").alias("balance_in")
-    )
-    b_out = balances.where(F.col("on_date") == F.lit(hi)).select(
-        "account_rk", F.col("balance_out_rub").alias("balance_out")
+    periods = _periods_of(on_dates)
+    arr = _period_array(periods)
+
+    def expand(df: DataFrame, start: str, end: str, open_when_null: bool) -> DataFrame:
+        s, e = F.col(start), F.col(end)
+        keep = F.filter(arr, lambda p: overlaps(s, e, p["from_date"], p["to_date"], open_when_null))
+        return df.select("*", F.explode(keep).alias("_p")).select("*", "_p.from_date", "_p.to_date", "_p.opening_day").drop("_p")
+
+    acc = expand(accounts, "data_actual_date", "data_actual_end_date", True)
+    order = F.struct("data_actual_date", "data_actual_end_date", "account_number", "char_type",
+                     "currency_code", "currency_rk")
+    acc = acc.groupBy("from_date", "to_date", "opening_day", "account_rk").agg(
+        *[F.max_by(F.col(c), order).alias(c) for c in ("account_number", "char_type", "currency_code")]
     )
-    turns = (
-        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-        .groupBy("account_rk")
-        .agg(F.sum("debet_amount_rub").alias("turn_deb"), F.sum("credit_amount_rub").alias("turn_cre"))
+    days = [d for p in periods for d in (p[2], p[1])]
+    b = balances.where(F.col("on_date").isin(*days)).select("account_rk", "on_date", "balance_out_rub")
+    b_in = b.select("account_rk", F.col("on_date").alias("opening_day"), F.col("balance_out_rub").alias("balance_in"))
+    b_out = b.select("account_rk", F.col("on_date").alias("to_date"), F.col("balance_out_rub").alias("balance_out"))
+    day = F.col("on_date")
+    in_period = F.filter(arr, lambda p: day.between(p["from_date"], p["to_date"]))
+    t = turnover.select("account_rk", "debet_amount_rub", "credit_amount_rub", F.explode(in_period).alias("_p"))
+    turns = t.groupBy("account_rk", F.col("_p.from_date").alias("from_date")).agg(
+        F.sum("debet_amount_rub").alias("turn_deb"), F.sum("credit_amount_rub").alias("turn_cre")
     )
-    chart = broadcast_if_small(
-        chart_in_period(ledger, lo, hi).select(F.col("ledger_account").alias("_ledger"), "chapter")
+    chart = expand(ledger, "start_date", "end_date", False)
+    chart = latest_per_key(chart, ["from_date", "ledger_account"], ["start_date", "end_date", "chapter"]).select(
+        "from_date", F.col("ledger_account").alias("_ledger"), "chapter"
     )
+    chart = broadcast_if_small(chart)
     per_account = (
-        acc.join(b_in, "account_rk", "left")
-        .join(b_out, "account_rk", "left")
-        .join(turns, "account_rk", "left")
+        acc.join(b_in, ["account_rk", "opening_day"], "left")
+        .join(b_out, ["account_rk", "to_date"], "left")
+        .join(turns, ["account_rk", "from_date"], "left")
         .withColumn("ledger_account", F.substring("account_number", 1, 5))
-        .withColumn("_prefix", prefix_as_int(F.col("account_number")))
+        .withColumn("_ledger", prefix_as_int(F.col("account_number")))
+        .join(chart, ["from_date", "_ledger"], "left")
     )
-    per_account = per_account.join(chart, per_account["_prefix"] == chart["_ledger"], "left")
     local = F.col("currency_code").isin(*local_codes)
 
     def measure(name: str) -> list[Column]:
@@ -90,15 +126,31 @@ def f101(
         ]
 
     aggs = [c for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in measure(m)]
-    out = per_account.groupBy("chapter", "ledger_account", F.col("char_type").alias("characteristic")).agg(*aggs)
-    return out.select(
-        F.lit(lo).alias("from_date"),
-        F.lit(hi).alias("to_date"),
-        "chapter",
-        "ledger_account",
-        "characteristic",
-        *MEASURES,
-    )
+    out = per_account.groupBy(
+        "from_date", "to_date", "chapter", "ledger_account", F.col("char_type").alias("characteristic")
+    ).agg(*aggs)
+    return out.select("from_date", "to_date", "chapter", "ledger_account", "characteristic", *MEASURES)
+
+
+def f101(
+    accounts: DataFrame,
+    ledger: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    on_date: date,
+    local_codes: Sequence[str] = LOCAL_CURRENCY_CODES,
+) -> DataFrame:
+    """Trial balance for the month ending the day before ``on_date`` (see ``f101_reports``)."""
+    return f101_reports(accounts, ledger, balances, turnover, [on_date], local_codes)
+
+
+def charts_by_period(ledger: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
+    """``chart_in_period`` for several periods at once, tagged with ``from_date``."""
+    out = None
+    for lo, hi in periods:
+        rows = chart_in_period(ledger, lo, hi).withColumn("from_date", F.lit(lo))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def rollforward_check(report: DataFrame) -> DataFrame:

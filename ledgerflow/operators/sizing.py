@@ -13,8 +13,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
 
-    The count stops after ``max_rows + 1`` rows, so the check costs a bounded
-    scan of a side that is expected to be small.
+    The side is cached while it is counted, so the check also computes what
+    is then broadcast (a lost cache block is simply recomputed).  A side over
+    the limit is released again and joined by shuffle instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import add_months, days_between, report_period
 from ledgerflow.operators import marts, report
@@ -89,10 +88,8 @@ class Close:
         """Balance slices of ``[start, end]`` rolled forward from the stored slice
         of the day before, with the stored turnover slices."""
         seed_day = start - timedelta(days=1)
-        stored = self.w.read(BALANCES)
-        seed = stored.where(F.col("on_date") == F.lit(seed_day))
-        seed, staged = self._staged_seed(seed)
-        turnover = self.w.read(TURNOVER).where(F.col("on_date").between(F.lit(start), F.lit(end)))
+        seed, staged = self._staged_seed(self.w.read_slices(BALANCES, [seed_day]))
+        turnover = self.w.read_slices(TURNOVER, days_between(start, end))
         rows = marts.account_balance(self.inputs.accounts, seed, turnover, start, end)
         try:
             return self.audit.audited(
@@ -110,14 +107,8 @@ class Close:
         return df, staged
 
     def report(self, on_date: date) -> int:
-        lo, hi = report_period(on_date)
-        balances = self.w.read(BALANCES).where(F.col("on_date").isin(lo - timedelta(days=1), hi))
-        turnover = self.w.read(TURNOVER).where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-        rows = report.f101(self.inputs.accounts, self.inputs.ledger, balances, turnover, on_date)
-        details = {"i_OnDate": on_date, "from_date": lo, "to_date": hi, "balance_date": lo - timedelta(days=1)}
-        return self.audit.audited(
-            PROCESS, "dm.fill_f101_round_f", lambda: self.w.replace_slices(rows, REPORT, [(lo, hi)]), details
-        )
+        """The Form 101 report for ``on_date``, replacing its period's slice."""
+        return self.reports([on_date])[0][1]
 
     def close_period(self, start: date, end: date) -> None:
         """Opening slice, daily turnover, daily balances, then the report for ``end + 1``."""
@@ -126,24 +117,47 @@ class Close:
         self.balances(start, end)
         self.report(end + timedelta(days=1))
 
+    def reports(self, on_dates: list[date]) -> list[tuple[tuple[date, date], int]]:
+        """Reports for several dates written by one Spark job, each replacing its
+        own period slice and recorded as its own audit run.
+
+        The job reads only the mart slices the periods need, each once.
+        """
+        periods = [report_period(d) for d in on_dates]
+        days = sorted({d for lo, hi in periods for d in days_between(lo, hi)})
+        ends = sorted({d for lo, hi in periods for d in (lo - timedelta(days=1), hi)})
+        balances = self.w.read_slices(BALANCES, ends)
+        turnover = self.w.read_slices(TURNOVER, days)
+        rows = report.f101_reports(self.inputs.accounts, self.inputs.ledger, balances, turnover, on_dates)
+        runs = [
+            self.audit.start(PROCESS, "dm.fill_f101_round_f",
+                             {"i_OnDate": d, "from_date": lo, "to_date": hi, "balance_date": lo - timedelta(days=1)})
+            for d, (lo, hi) in zip(on_dates, periods)
+        ]
+        try:
+            counts = self.w.replace_slices(rows, REPORT, periods, per_slice=True)
+        except Exception as exc:
+            for run in runs:
+                self.audit.failed(run, exc)
+            raise
+        for run, period in zip(runs, periods):
+            self.audit.succeeded(run, counts[period])
+        return [(p, counts[p]) for p in periods]
+
     def reports_by_month(self, start: date, end: date) -> list[tuple[date, date]]:
         """One report per month whose report date falls in ``(start, end + 1]``."""
-        periods = []
+        on_dates = []
         on = add_months(date(start.year, start.month, 1), 1)
         while on <= end + timedelta(days=1):
-            self.report(on)
-            periods.append(report_period(on))
+            on_dates.append(on)
             on = add_months(on, 1)
-        return periods
+        return [p for p, _ in self.reports(on_dates)]
 
     def stored_report(self, periods: list[tuple[date, date]] | None = None) -> DataFrame:
-        r = self.w.read(REPORT)
-        if periods:
-            r = r.where(F.struct("from_date", "to_date").isin(*[F.struct(F.lit(a), F.lit(b)) for a, b in periods]))
-        return r
+        return self.w.read_slices(REPORT, periods) if periods else self.w.read(REPORT)
 
     def stored_balances(self, start: date, end: date) -> DataFrame:
-        return self.w.read(BALANCES).where(F.col("on_date").between(F.lit(start), F.lit(end)))
+        return self.w.read_slices(BALANCES, days_between(start, end))
 
     def stored_turnover(self, start: date, end: date) -> DataFrame:
-        return self.w.read(TURNOVER).where(F.col("on_date").between(F.lit(start), F.lit(end)))
+        return self.w.read_slices(TURNOVER, days_between(start, end))

@@ -4,6 +4,10 @@ A run appends a ``STARTED`` event, then ``SUCCESS`` with the rows written or
 ``FAILED`` with the error text.  Events are only ever appended, so a failure
 is recorded even when the step's own write was abandoned; ``run_log`` turns
 the events into one row per run.
+
+Each event is one JSON line in its own small file in the events folder,
+written straight to the file system: recording an event costs no Spark job,
+and the folder reads as a table with the events' schema.
 """
 
 from __future__ import annotations
@@ -14,9 +18,8 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import Row
-
 from ledgerflow import schemas
+from ledgerflow.sources import fs
 from ledgerflow.sources.warehouse import Warehouse
 
 EVENTS = "logs.etl_log_event"
@@ -41,10 +44,30 @@ class AuditLog:
 
     def event(self, log_id: int, process: str, step: str, status: str, rows: int | None = None,
               error: str | None = None, details: str | None = None) -> None:
-        row = Row(log_id=log_id, process_name=process, step_name=step, status=status, rows_affected=rows,
-                  error_affected=error, details=details, event_time=datetime.now(timezone.utc).replace(tzinfo=None))
-        df = self.warehouse.spark.createDataFrame([row], schemas.AUDIT_EVENTS.schema)
-        self.warehouse.append(df, EVENTS)
+        now = datetime.now(timezone.utc)
+        record = {
+            "log_id": log_id, "process_name": process, "step_name": step, "status": status,
+            "rows_affected": rows, "error_affected": error, "details": details,
+            "event_time": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+        }
+        name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{log_id}-{status}.json"
+        fs.write_text(self.warehouse.spark, f"{self.folder}/{name}", json.dumps(record, ensure_ascii=False) + "\n")
+
+    @property
+    def folder(self) -> str:
+        return self.warehouse.path(EVENTS)
+
+    def start(self, process: str, step: str, details: dict[str, Any] | None = None) -> tuple[int, str, str, str | None]:
+        """Record STARTED for a new run; returns the run's handle."""
+        run = (new_log_id(), process, step, details_json(details))
+        self.event(run[0], process, step, "STARTED", details=run[3])
+        return run
+
+    def succeeded(self, run: tuple[int, str, str, str | None], rows: int) -> None:
+        self.event(run[0], run[1], run[2], "SUCCESS", rows=int(rows), details=run[3])
+
+    def failed(self, run: tuple[int, str, str, str | None], exc: BaseException) -> None:
+        self.event(run[0], run[1], run[2], "FAILED", error=f"{type(exc).__name__}: {exc}", details=run[3])
 
     def audited(self, process: str, step: str, write: Callable[[], int],
                 details: dict[str, Any] | None = None) -> int:
@@ -53,16 +76,19 @@ class AuditLog:
         Records STARTED, then SUCCESS with the count, or FAILED with the error
         text, and re-raises the error.
         """
-        log_id = new_log_id()
-        text = details_json(details)
-        self.event(log_id, process, step, "STARTED", details=text)
+        run = self.start(process, step, details)
         try:
             rows = write()
         except Exception as exc:
-            self.event(log_id, process, step, "FAILED", error=f"{type(exc).__name__}: {exc}", details=text)
+            self.failed(run, exc)
             raise
-        self.event(log_id, process, step, "SUCCESS", rows=int(rows), details=text)
+        self.succeeded(run, rows)
         return rows
 
     def events(self):
-        return self.warehouse.read(EVENTS)
+        """All recorded events as a DataFrame."""
+        spark = self.warehouse.spark
+        if not fs.exists(spark, self.folder):
+            return spark.createDataFrame([], schemas.AUDIT_EVENTS.schema)
+        return (spark.read.schema(schemas.AUDIT_EVENTS.schema)
+                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(self.folder))

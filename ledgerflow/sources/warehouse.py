@@ -103,6 +103,33 @@ class Warehouse:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(self.path(table)).select(*spec.columns)
 
+    def _slice_path(self, table: str, value: tuple) -> str:
+        parts = SLICES[table]
+        sub = "/".join(f"{p}={v.isoformat() if isinstance(v, date) else v}" for p, v in zip(parts, value))
+        return f"{self.path(table)}/{sub}"
+
+    def read_slices(self, table: str, slices: Sequence[date | tuple]) -> DataFrame:
+        """Rows of the given slices only.
+
+        Only those slice folders are listed and scanned, so reading one day or
+        one month of a mart costs the same however many days it holds.
+        Slices that were never written read as empty.
+        """
+        spec = self.spec(table)
+        wanted = [s if isinstance(s, tuple) else (s,) for s in slices]
+        paths = [self._slice_path(table, s) for s in wanted]
+        if len(SLICES[table]) == 1:
+            # One listing of the table folder instead of a lookup per slice.
+            present = set(fs.list_files(self.spark, self.path(table))) if self.exists(table) else set()
+            present = {p.rstrip("/").rsplit("/", 1)[-1] for p in present}
+            paths = [p for p in paths if p.rsplit("/", 1)[-1] in present]
+        else:
+            paths = [p for p in paths if fs.exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        df = self.spark.read.schema(spec.schema).option("basePath", self.path(table)).parquet(*paths)
+        return df.select(*spec.columns)
+
     # -- staged writes -------------------------------------------------
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str, int]:
         staged = f"{shared_root(self.spark)}/ledgerflow-staging/{uuid.uuid4().hex}"
@@ -142,11 +169,13 @@ class Warehouse:
             fs.delete_own(self.spark, staged)
         return int(obs.get["rows"])
 
-    def replace_slices(self, df: DataFrame, table: str, slices: Sequence[date | tuple]) -> int:
+    def replace_slices(self, df: DataFrame, table: str, slices: Sequence[date | tuple],
+                       per_slice: bool = False) -> int | dict[tuple, int]:
         """Replace the given slices of a mart with ``df``'s rows for them.
 
         Slices outside ``slices`` stay as they were; a listed slice without
-        rows in ``df`` ends up empty.  Returns the number of rows written.
+        rows in ``df`` ends up empty.  Returns the number of rows written, or
+        with ``per_slice`` the number per slice (counted in the same pass).
         """
         spec = self.spec(table)
         parts = SLICES[table]
@@ -158,9 +187,14 @@ class Warehouse:
             key = F.struct(*[F.col(p) for p in parts])
             rows = rows.where(key.isin(*[F.struct(*[F.lit(v) for v in s]) for s in wanted]))
         seen = F.collect_set(F.struct(*[F.col(p) for p in parts])).alias("slices")
+        ordered = sorted(wanted)
+        each = []
+        if per_slice:
+            key = F.struct(*[F.col(p) for p in parts])
+            each = [F.count_if(key == F.struct(*[F.lit(v) for v in s])).alias(f"n{i}") for i, s in enumerate(ordered)]
         # Cluster by slice so that a slice is written by one task into few
         # files, rather than every task writing a small file into every slice.
-        counted, obs = _count(rows.repartition(*[F.col(p) for p in parts]), [seen])
+        counted, obs = _count(rows.repartition(*[F.col(p) for p in parts]), [seen, *each])
         (
             counted.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -172,8 +206,10 @@ class Warehouse:
         data_cols = [c for c in spec.columns if c not in parts]
         data_schema = schemas.StructType([spec.schema[c] for c in data_cols])
         for s in sorted(wanted - got):
-            sub = "/".join(f"{p}={v.isoformat() if isinstance(v, date) else v}" for p, v in zip(parts, s))
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.path(table)}/{sub}")
+            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(self._slice_path(table, s))
+        if per_slice:
+            m = obs.get
+            return {s: int(m[f"n{i}"]) for i, s in enumerate(ordered)}
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, table: str) -> None:
