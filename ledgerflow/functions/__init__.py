@@ -12,6 +12,7 @@ from ledgerflow.functions.money import (
     money,
     parse_money,
     signed_movement,
+    zero,
 )
 from ledgerflow.functions.text import blank_to_null, cut, letters_only, prefix_as_int
 
@@ -38,4 +39,5 @@ __all__ = [
     "prefix_as_int",
     "signed_movement",
     "valid_on",
+    "zero",
 ]

@@ -22,6 +22,11 @@ MONEY = DecimalType(23, 8)
 RATE = DecimalType(14, 8)
 
 
+def zero() -> Column:
+    """Decimal zero of the money type."""
+    return F.lit(0).cast(MONEY)
+
+
 def checked(parsed: Column, source: Column, message: str) -> Column:
     """``parsed``, but raise ``message`` where ``source`` is set and ``parsed`` is NULL."""
     return F.when(source.isNotNull() & parsed.isNull(), F.raise_error(F.lit(message))).otherwise(parsed)
@@ -51,6 +56,6 @@ def is_local(currency_code: Column) -> Column:
 def signed_movement(char_type: Column, debit: Column, credit: Column) -> Column:
     """Balance change of a day: debit minus credit for assets, the reverse for
     liabilities, NULL for any other type.  Missing sides count as zero."""
-    d = F.coalesce(debit, F.lit(0).cast(MONEY))
-    c = F.coalesce(credit, F.lit(0).cast(MONEY))
+    d = F.coalesce(debit, zero())
+    c = F.coalesce(credit, zero())
     return F.when(char_type == F.lit(ASSET), d - c).when(char_type == F.lit(LIABILITY), c - d)

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import ASSET, LIABILITY, LOCAL_CURRENCY_CODES
-from ledgerflow.functions.money import MONEY, convert, money
+from ledgerflow.functions.money import MONEY, convert, money, zero
 from ledgerflow.operators.lookup import account_version_on, latest_account_version, rate_calendar, with_rate
 from ledgerflow.operators.marts import posting_legs
 from ledgerflow.operators.sizing import broadcast_if_small
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 def _local(code: Column) -> Column:
@@ -80,7 +79,7 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
     )
     return j.groupBy("month_start", "debet_ledger", "credit_ledger").agg(
         F.count(F.lit(1)).alias("postings"),
-        money(F.coalesce(F.sum("debit_rub"), ZERO)).alias("debit_rub"),
+        money(F.coalesce(F.sum("debit_rub"), zero())).alias("debit_rub"),
     )
 
 
@@ -172,8 +171,8 @@ def currency_position(month_end_balances: DataFrame, accounts: DataFrame) -> Dat
     b = month_end_balances.join(latest, "account_rk", "inner")
     return b.groupBy("on_date", "currency_rk", "char_type").agg(
         F.count(F.lit(1)).alias("accounts"),
-        money(F.coalesce(F.sum("balance_out"), ZERO)).alias("balance_out"),
-        money(F.coalesce(F.sum("balance_out_rub"), ZERO)).alias("balance_out_rub"),
+        money(F.coalesce(F.sum("balance_out"), zero())).alias("balance_out"),
+        money(F.coalesce(F.sum("balance_out_rub"), zero())).alias("balance_out_rub"),
     )
 
 
@@ -187,7 +186,7 @@ def account_statement(turnover: DataFrame, balances: DataFrame, seed: DataFrame,
     types = latest_account_version(accounts, ["char_type"])
     s = seed.select("account_rk", F.col("balance_out").alias("_seed"))
     t = t.join(types, "account_rk", "left").join(s, "account_rk", "left")
-    first_in = F.when(F.col("char_type").isin(ASSET, LIABILITY), F.coalesce(F.col("_seed"), ZERO))
+    first_in = F.when(F.col("char_type").isin(ASSET, LIABILITY), F.coalesce(F.col("_seed"), zero()))
     bal_in = F.when(F.col("on_date") == F.lit(start), first_in).otherwise(F.col("balance_in"))
     return t.select("on_date", "account_rk", bal_in.alias("balance_in"), "debet_amount", "credit_amount",
                     "balance_out")
@@ -197,12 +196,12 @@ def daily_ledger_balances(balances: DataFrame, accounts: DataFrame) -> DataFrame
     """Closing rouble balances per day, ledger account and type, split by currency."""
     latest = latest_account_version(accounts, ["account_number", "char_type", "currency_code"])
     b = balances.join(latest, "account_rk", "inner")
-    v = F.coalesce(F.col("balance_out_rub"), ZERO)
+    v = F.coalesce(F.col("balance_out_rub"), zero())
     loc = _local(F.col("currency_code"))
     return b.groupBy("on_date", F.substring("account_number", 1, 5).alias("ledger_account"),
                      F.col("char_type").alias("characteristic")).agg(
-        money(F.sum(F.when(loc, v).otherwise(ZERO))).alias("balance_rub"),
-        money(F.sum(F.when(~loc, v).otherwise(ZERO))).alias("balance_val"),
+        money(F.sum(F.when(loc, v).otherwise(zero()))).alias("balance_rub"),
+        money(F.sum(F.when(~loc, v).otherwise(zero()))).alias("balance_val"),
         money(F.sum(v)).alias("balance_total"),
     )
 

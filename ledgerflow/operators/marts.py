@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import ASSET, LIABILITY
-from ledgerflow.functions.money import MONEY, convert, money
+from ledgerflow.functions.money import MONEY, convert, money, zero
 from ledgerflow.operators.lookup import account_version_on, latest_account_version, with_rate
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 def posting_legs(postings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -55,8 +54,8 @@ def native_turnover(postings: DataFrame, start: date, end: date) -> DataFrame:
         .select(
             "on_date",
             "account_rk",
-            money(F.coalesce(F.col("credit_sum"), ZERO)).alias("credit_amount"),
-            money(F.coalesce(F.col("debit_sum"), ZERO)).alias("debet_amount"),
+            money(F.coalesce(F.col("credit_sum"), zero())).alias("credit_amount"),
+            money(F.coalesce(F.col("debit_sum"), zero())).alias("debet_amount"),
         )
     )
 
@@ -109,7 +108,7 @@ def account_types(accounts: DataFrame) -> DataFrame:
 
 def _signed(char_type: Column, base: Column, movement: Column) -> Column:
     """Balance from a seed and a cumulative debit-minus-credit movement."""
-    m = F.coalesce(movement, ZERO)
+    m = F.coalesce(movement, zero())
     return F.when(char_type == F.lit(ASSET), money(base + m, "balance")).when(
         char_type == F.lit(LIABILITY), money(base - m, "balance")
     )
@@ -137,14 +136,14 @@ def roll_forward(
     credited to the first listed day on or after it.
     """
     if seed is None:
-        base = types.select("account_rk", "char_type", ZERO.alias("s"), ZERO.alias("s_rub"))
+        base = types.select("account_rk", "char_type", zero().alias("s"), zero().alias("s_rub"))
     else:
         s = seed.select("account_rk", F.col("balance_out").alias("_b"), F.col("balance_out_rub").alias("_br"))
         base = types.join(s, "account_rk", "left").select(
             "account_rk",
             "char_type",
-            F.coalesce(F.col("_b"), ZERO).alias("s"),
-            F.coalesce(F.col("_br"), ZERO).alias("s_rub"),
+            F.coalesce(F.col("_b"), zero()).alias("s"),
+            F.coalesce(F.col("_br"), zero()).alias("s_rub"),
         )
     if days is None:
         out_days = F.sequence(F.lit(start), F.lit(end))
@@ -227,7 +226,7 @@ def account_balance_as_of(
     ct = F.col("char_type")
 
     def move(d: str, c: str) -> Column:
-        dv, cv = F.coalesce(F.col(d), ZERO), F.coalesce(F.col(c), ZERO)
+        dv, cv = F.coalesce(F.col(d), zero()), F.coalesce(F.col(c), zero())
         return F.when(ct == F.lit(ASSET), dv - cv).when(ct == F.lit(LIABILITY), cv - dv)
 
     w = (
@@ -244,11 +243,11 @@ def account_balance_as_of(
         F.max(F.when(valid_type, 0).otherwise(1)).over(w).alias("broken"),
     )
     if seed is None:
-        s = moved.select("*", ZERO.alias("s"), ZERO.alias("s_rub"))
+        s = moved.select("*", zero().alias("s"), zero().alias("s_rub"))
     else:
         sd = seed.select("account_rk", F.col("balance_out").alias("_b"), F.col("balance_out_rub").alias("_br"))
         s = moved.join(sd, "account_rk", "left").select(
-            *moved.columns, F.coalesce("_b", ZERO).alias("s"), F.coalesce("_br", ZERO).alias("s_rub")
+            *moved.columns, F.coalesce("_b", zero()).alias("s"), F.coalesce("_br", zero()).alias("s_rub")
         )
     ok = F.col("broken") == 0
     return s.select(

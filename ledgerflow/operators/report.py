@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import ASSET, LIABILITY, LOCAL_CURRENCY_CODES
 from ledgerflow.functions.dates import report_period
 from ledgerflow.functions.intervals import overlaps
-from ledgerflow.functions.money import MONEY, money
+from ledgerflow.functions.money import MONEY, money, zero
 from ledgerflow.functions.text import prefix_as_int
 from ledgerflow.operators.lookup import latest_per_key
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.schemas import MEASURES
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 def accounts_in_period(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
@@ -120,9 +119,9 @@ def f101_reports(
     def measure(name: str) -> list[Column]:
         v = F.col(name)
         return [
-            money(F.coalesce(F.sum(F.when(local, v).otherwise(ZERO)), ZERO)).alias(f"{name}_rub"),
-            money(F.coalesce(F.sum(F.when(~local, v).otherwise(ZERO)), ZERO)).alias(f"{name}_val"),
-            money(F.coalesce(F.sum(v), ZERO)).alias(f"{name}_total"),
+            money(F.coalesce(F.sum(F.when(local, v).otherwise(zero())), zero())).alias(f"{name}_rub"),
+            money(F.coalesce(F.sum(F.when(~local, v).otherwise(zero())), zero())).alias(f"{name}_val"),
+            money(F.coalesce(F.sum(v), zero())).alias(f"{name}_total"),
         ]
 
     aggs = [c for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in measure(m)]
