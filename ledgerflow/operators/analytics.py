@@ -156,12 +156,26 @@ def dormant_accounts(accounts: DataFrame, postings: DataFrame, start: date, end:
     return j.where(F.coalesce("in_period", F.lit(0)) == 0).select("account_rk", "last_posting_date")
 
 
-def top_accounts_by_turnover(turnover: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` accounts with the largest rouble turnover per month (ties: smaller id)."""
+# Buckets of the first ranking stage of the monthly top-k.
+TOP_K_BUCKETS = 64
+
+
+def top_accounts_by_turnover(turnover: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
+    """The ``k`` accounts with the largest rouble turnover per month (ties: smaller id).
+
+    Two stages, so that no task ranks a whole month of accounts: the top
+    ``k`` of each month within each of ``buckets`` hash buckets of accounts,
+    then the top ``k`` of those at most ``k * buckets`` candidates.
+    """
     monthly = turnover.groupBy(F.trunc("on_date", "month").alias("month_start"), "account_rk").agg(
         money(F.sum(F.col("debet_amount_rub") + F.col("credit_amount_rub"))).alias("turnover_rub"))
-    w = Window.partitionBy("month_start").orderBy(F.col("turnover_rub").desc(), F.col("account_rk").asc())
-    return monthly.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    order = [F.col("turnover_rub").desc(), F.col("account_rk").asc()]
+    bucket = F.pmod(F.xxhash64("account_rk"), F.lit(buckets))
+    local = Window.partitionBy("month_start", "_bucket").orderBy(*order)
+    candidates = monthly.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local)).where(
+        F.col("_r") <= k)
+    w = Window.partitionBy("month_start").orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "month_start", F.col("rank").cast("int").alias("rank"), "account_rk", "turnover_rub")
 
 
