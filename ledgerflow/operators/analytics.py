@@ -3,14 +3,13 @@ balance statistics, currency positions and reconciliations."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import ASSET, LIABILITY, LOCAL_CURRENCY_CODES
-from ledgerflow.functions.money import MONEY, convert, money, zero
+from ledgerflow.functions.money import convert, money, zero
 from ledgerflow.operators.lookup import account_version_on, latest_account_version, rate_calendar, with_rate
 from ledgerflow.operators.marts import posting_legs
 from ledgerflow.operators.sizing import broadcast_if_small

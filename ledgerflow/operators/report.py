@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import ASSET, LIABILITY, LOCAL_CURRENCY_CODES
 from ledgerflow.functions.dates import report_period
 from ledgerflow.functions.intervals import overlaps
-from ledgerflow.functions.money import MONEY, money, zero
+from ledgerflow.functions.money import money, zero
 from ledgerflow.functions.text import prefix_as_int
 from ledgerflow.operators.lookup import latest_per_key
 from ledgerflow.operators.sizing import broadcast_if_small

@@ -7,9 +7,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerflow import schemas
 from ledgerflow.operators import audit, conform
 from ledgerflow.plans.marts import close_year_into
 from ledgerflow.plans.pipeline import Close, StoredInputs

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import days_between, month_starts, report_period
+from ledgerflow.functions.dates import month_starts, report_period
 from ledgerflow.functions.intervals import overlaps
 from ledgerflow.functions.text import prefix_as_int
 from ledgerflow.operators import lookup, marts, report

@@ -17,6 +17,17 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    Parsing text into typed values is CPU-bound; a file with a few large row
+    groups would otherwise be parsed by a few tasks.  A large input already
+    has more splits than slots and is left alone, so it is never reshuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 class Extracts:
     """Typed views of an extract folder, typed exactly as the loads type them.
 
@@ -32,7 +43,7 @@ class Extracts:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return conform.type_postings(self.raw("ft_posting_f"))
+        return conform.type_postings(spread_small_scan(self.raw("ft_posting_f")))
 
     @cached_property
     def snapshots(self) -> DataFrame:

@@ -40,6 +40,11 @@ LAYER_OF = {
     "logs.etl_log_event": ("logs", schemas.AUDIT_EVENTS.name, schemas.AUDIT_EVENTS),
 }
 
+# The audit events are appended one small JSON-lines file per event; the
+# other tables are Parquet.
+JSON_TABLES = {"logs.etl_log_event"}
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Slice (partition) columns of the marts.
 SLICES = {
     "dm.dm_account_turnover_f": ("on_date",),
@@ -87,7 +92,10 @@ class Warehouse:
                 w = empty.write.mode("errorifexists")
                 if parts:
                     w = w.partitionBy(*parts)
-                w.parquet(self.path(table))
+                if table in JSON_TABLES:
+                    w.json(self.path(table))
+                else:
+                    w.parquet(self.path(table))
                 created.append(table)
         return created
 
@@ -101,7 +109,10 @@ class Warehouse:
         spec = self.spec(table)
         if not self.exists(table):
             return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(self.path(table)).select(*spec.columns)
+        reader = self.spark.read.schema(spec.schema)
+        if table in JSON_TABLES:
+            return reader.option("timestampFormat", EVENT_TIME_FORMAT).json(self.path(table)).select(*spec.columns)
+        return reader.parquet(self.path(table)).select(*spec.columns)
 
     def _slice_path(self, table: str, value: tuple) -> str:
         parts = SLICES[table]
@@ -213,4 +224,8 @@ class Warehouse:
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.select(*self.spec(table).columns).write.mode("append").parquet(self.path(table))
+        w = df.select(*self.spec(table).columns).write.mode("append")
+        if table in JSON_TABLES:
+            w.option("timestampFormat", EVENT_TIME_FORMAT).json(self.path(table))
+        else:
+            w.parquet(self.path(table))
