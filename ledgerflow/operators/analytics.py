@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import ASSET, LIABILITY, LOCAL_CURRENCY_CODES
 from ledgerflow.functions.money import convert, money, zero
 from ledgerflow.operators.lookup import account_version_on, latest_account_version, rate_calendar, with_rate
+from ledgerflow.functions.dates import month_starts
 from ledgerflow.operators.marts import posting_legs
 from ledgerflow.operators.sizing import broadcast_if_small
 
@@ -97,34 +98,47 @@ def fx_revaluation(month_end_balances: DataFrame, accounts: DataFrame, rates: Da
     )
 
 
-def average_daily_balance(balances: DataFrame) -> DataFrame:
-    """Average end-of-day balance per account and month, rounded to 8 places.
+def average_daily_balance(runs: DataFrame, start: date, end: date) -> DataFrame:
+    """Average end-of-day balance per account and calendar month, rounded to 8 places.
 
-    The sum over the month's days divided by the number of days; a month
-    with any NULL day is NULL.  The division of an exact decimal(23,8) sum by
-    a day count keeps 11 places before the final rounding, which is exact for
-    divisors up to 31.
+    Built from balance runs: each run adds its balance times the days it
+    covers in the month.  A month with any NULL day is NULL.  The exact sum
+    (at most 31 times a balance) is divided by the month's length keeping 11
+    places before the final rounding, which is exact for divisors up to 31.
     """
-    m = balances.withColumn("month_start", F.trunc("on_date", "month"))
-    g = m.groupBy("account_rk", "month_start").agg(
-        F.sum("balance_out").alias("s"), F.sum("balance_out_rub").alias("sr"),
-        F.count_if(F.col("balance_out").isNull()).alias("nb"), F.count_if(F.col("balance_out_rub").isNull()).alias("nbr"),
+    months = F.array(*[F.lit(m) for m in month_starts(start, end)])
+    lo, hi = F.col("from_date"), F.col("to_date")
+    per_month = runs.select(
+        "account_rk", "balance_out", "balance_out_rub", "from_date", "to_date",
+        F.explode(F.filter(months, lambda m: (m <= hi) & (F.last_day(m) >= lo))).alias("month_start"),
     )
-    days = F.dayofmonth(F.last_day("month_start")).cast("decimal(2,0)")
+    days = (F.datediff(F.least(hi, F.last_day("month_start")), F.greatest(lo, F.col("month_start"))) + 1).cast(
+        "decimal(3,0)")
+    g = per_month.groupBy("account_rk", "month_start").agg(
+        F.sum(F.col("balance_out") * days).alias("s"),
+        F.sum(F.col("balance_out_rub") * days).alias("sr"),
+        F.count_if(F.col("balance_out").isNull()).alias("nb"),
+        F.count_if(F.col("balance_out_rub").isNull()).alias("nbr"),
+    )
+    month_days = F.dayofmonth(F.last_day("month_start")).cast("decimal(2,0)")
 
     def avg(total: str, nulls: str) -> Column:
-        return F.when(F.col(nulls) == 0, money(money(F.col(total)) / days))
+        return F.when(F.col(nulls) == 0, money(F.col(total).cast("decimal(25,8)") / month_days))
 
     return g.select("account_rk", "month_start", avg("s", "nb").alias("avg_balance_out"),
                     avg("sr", "nbr").alias("avg_balance_out_rub"))
 
 
-def negative_balance_days(balances: DataFrame) -> DataFrame:
-    """Accounts with days below zero: how many, since when, and the lowest balance."""
+def negative_balance_days(runs: DataFrame) -> DataFrame:
+    """Accounts with days below zero: how many, since when, and the lowest balance.
+
+    From balance runs: a negative run contributes all of its days.
+    """
     neg = F.col("balance_out") < 0
-    g = balances.groupBy("account_rk").agg(
-        F.count_if(neg).alias("negative_days"),
-        F.min(F.when(neg, F.col("on_date"))).alias("first_date"),
+    length = F.datediff("to_date", "from_date") + 1
+    g = runs.groupBy("account_rk").agg(
+        F.sum(F.when(neg, length).otherwise(0)).cast("bigint").alias("negative_days"),
+        F.min(F.when(neg, F.col("from_date"))).alias("first_date"),
         F.min("balance_out").alias("min_balance_out"),
     )
     return g.where(F.col("negative_days") > 0)
@@ -189,42 +203,67 @@ def currency_position(month_end_balances: DataFrame, accounts: DataFrame) -> Dat
     )
 
 
-def account_statement(turnover: DataFrame, balances: DataFrame, seed: DataFrame, accounts: DataFrame,
-                      start: date) -> DataFrame:
+def account_statement(runs: DataFrame, turnover: DataFrame) -> DataFrame:
     """Statement lines: for each account-day with movement, the balance before,
-    the day's debit and credit and the balance after."""
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    prev = balances.withColumn("balance_in", F.lag("balance_out").over(w))
-    t = turnover.join(prev, ["account_rk", "on_date"], "inner")
-    types = latest_account_version(accounts, ["char_type"])
-    s = seed.select("account_rk", F.col("balance_out").alias("_seed"))
-    t = t.join(types, "account_rk", "left").join(s, "account_rk", "left")
-    first_in = F.when(F.col("char_type").isin(ASSET, LIABILITY), F.coalesce(F.col("_seed"), zero()))
-    bal_in = F.when(F.col("on_date") == F.lit(start), first_in).otherwise(F.col("balance_in"))
-    return t.select("on_date", "account_rk", bal_in.alias("balance_in"), "debet_amount", "credit_amount",
-                    "balance_out")
-
-
-def daily_ledger_balances(balances: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Closing rouble balances per day, ledger account and type, split by currency."""
-    latest = latest_account_version(accounts, ["account_number", "char_type", "currency_code"])
-    b = balances.join(latest, "account_rk", "inner")
+    the day's debit and credit and the balance after.
+
+    A balance run that starts with a movement is exactly one statement line.
+    """
+    moved = runs.where("moved").select("account_rk", F.col("from_date").alias("on_date"), "balance_in", "balance_out")
+    t = turnover.select("on_date", "account_rk", "debet_amount", "credit_amount")
+    return t.join(moved, ["account_rk", "on_date"], "inner").select(
+        "on_date", "account_rk", "balance_in", "debet_amount", "credit_amount", "balance_out")
+
+
+def daily_ledger_balances(runs: DataFrame, accounts: DataFrame, start: date, end: date) -> DataFrame:
+    """Closing rouble balances per day, ledger account and type, split by currency.
+
+    Each balance run adds its balance to its group from its first day and
+    takes it away after its last day; per group the day's total is the running
+    sum of those changes.  Changes are summed per group and day first, so a
+    group holding most accounts still ranks at most two rows a day.
+    """
+    latest = latest_account_version(accounts, ["account_number", "char_type", "currency_code"]).select(
+        "account_rk",
+        F.substring("account_number", 1, 5).alias("ledger_account"),
+        F.col("char_type").alias("characteristic"),
+        _local(F.col("currency_code")).alias("local"),
+    )
+    r = runs.join(latest, "account_rk", "inner")
     v = F.coalesce(F.col("balance_out_rub"), zero())
-    loc = _local(F.col("currency_code"))
-    return b.groupBy("on_date", F.substring("account_number", 1, 5).alias("ledger_account"),
-                     F.col("char_type").alias("characteristic")).agg(
-        money(F.sum(F.when(loc, v).otherwise(zero()))).alias("balance_rub"),
-        money(F.sum(F.when(~loc, v).otherwise(zero()))).alias("balance_val"),
-        money(F.sum(v)).alias("balance_total"),
+    on = r.select("ledger_account", "characteristic", "local", F.col("from_date").alias("on_date"), v.alias("d"))
+    off = r.where(F.col("to_date") < F.lit(end)).select(
+        "ledger_account", "characteristic", "local", F.date_add("to_date", 1).alias("on_date"), (-v).alias("d"))
+    loc = F.coalesce(F.col("local"), F.lit(False))
+    changes = on.unionByName(off).groupBy("ledger_account", "characteristic", "on_date").agg(
+        F.sum(F.when(loc, F.col("d")).otherwise(zero())).alias("d_rub"),
+        F.sum(F.when(~loc, F.col("d")).otherwise(zero())).alias("d_val"),
+    )
+    groups = latest.select("ledger_account", "characteristic").distinct()
+    grid = groups.select("ledger_account", "characteristic",
+                         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("on_date"))
+    daily = grid.join(changes, ["ledger_account", "characteristic", "on_date"], "left")
+    w = Window.partitionBy("ledger_account", "characteristic").orderBy("on_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # Narrow each running sum before adding the two: a sum of two decimal(38,8)
+    # values would lose the eighth decimal.
+    rub = money(F.coalesce(F.sum("d_rub").over(w), zero()))
+    val = money(F.coalesce(F.sum("d_val").over(w), zero()))
+    return daily.select(
+        "on_date", "ledger_account", "characteristic",
+        rub.alias("balance_rub"), val.alias("balance_val"), money(rub + val).alias("balance_total"),
     )
 
 
-def snapshot_reconciliation(snapshots: DataFrame, balances: DataFrame, start: date, end: date) -> DataFrame:
-    """The bank's snapshots of the period against the rolled-forward balances."""
+def snapshot_reconciliation(snapshots: DataFrame, runs: DataFrame, start: date, end: date) -> DataFrame:
+    """The bank's snapshots of the period against the rolled-forward balances
+    (the balance run of the account that covers the snapshot's day)."""
     snap = snapshots.where(F.col("on_date").between(F.lit(start), F.lit(end))).select(
         "on_date", "account_rk", F.col("balance_out").alias("snapshot_balance"))
-    b = balances.select("on_date", "account_rk", F.col("balance_out").alias("computed_balance"))
-    j = snap.join(b, ["on_date", "account_rk"], "left")
+    r = runs.select(F.col("account_rk").alias("_acc"), "from_date", "to_date",
+                    F.col("balance_out").alias("computed_balance"))
+    cond = (F.col("account_rk") == F.col("_acc")) & F.col("on_date").between(F.col("from_date"), F.col("to_date"))
+    j = snap.join(r, cond, "left")
     return j.select("on_date", "account_rk", "snapshot_balance", "computed_balance",
                     money(F.col("snapshot_balance") - F.col("computed_balance")).alias("difference"))
 

@@ -135,16 +135,7 @@ def roll_forward(
     the output to some days (month ends, report dates): each movement is then
     credited to the first listed day on or after it.
     """
-    if seed is None:
-        base = types.select("account_rk", "char_type", zero().alias("s"), zero().alias("s_rub"))
-    else:
-        s = seed.select("account_rk", F.col("balance_out").alias("_b"), F.col("balance_out_rub").alias("_br"))
-        base = types.join(s, "account_rk", "left").select(
-            "account_rk",
-            "char_type",
-            F.coalesce(F.col("_b"), zero()).alias("s"),
-            F.coalesce(F.col("_br"), zero()).alias("s_rub"),
-        )
+    base = _seeded(types, seed)
     if days is None:
         out_days = F.sequence(F.lit(start), F.lit(end))
         bucket = F.col("on_date")
@@ -183,6 +174,74 @@ def roll_forward(
     )
 
 
+def balance_runs(
+    types: DataFrame,
+    seed: DataFrame | None,
+    turnover: DataFrame,
+    start: date,
+    end: date,
+) -> DataFrame:
+    """Balances as runs: ``(account_rk, from_date, to_date, balance_in,
+    balance_out, balance_out_rub, moved)``, one row per account and maximal
+    run of days of ``[start, end]`` between its movement days; ``balance_in``
+    is the balance at the end of the day before the run.
+
+    A run starts on ``start`` and on every day with a turnover row; the
+    balance holds until the day before the next run.  ``moved`` tells whether
+    the run starts with a movement.  Expanding every run to its days gives the
+    daily balance mart exactly, but the runs number accounts plus turnover
+    rows, not accounts times days, so reports built on them cost what the
+    movements cost.
+    """
+    base = _seeded(types, seed)
+    marker = base.select("account_rk", F.lit(start).alias("on_date"), F.lit(0).alias("kind"),
+                         zero().alias("delta"), zero().alias("delta_rub"))
+    moves = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end))).select(
+        "account_rk",
+        "on_date",
+        F.lit(1).alias("kind"),
+        (F.col("debet_amount") - F.col("credit_amount")).alias("delta"),
+        (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("delta_rub"),
+    )
+    by_day = Window.partitionBy("account_rk").orderBy("on_date", "kind")
+    rolled = marker.unionByName(moves).select(
+        "account_rk", "on_date", "kind", "delta",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("delta_rub").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum_rub"),
+        F.lead("on_date").over(by_day).alias("next_day"),
+    )
+    # A run starts at each distinct day: a movement on the first day absorbs the
+    # start marker; the run ends the day before the next run starts.
+    starts = rolled.where(F.col("next_day").isNull() | (F.col("next_day") != F.col("on_date")))
+    ends = Window.partitionBy("account_rk").orderBy("on_date")
+    runs = starts.select(
+        "account_rk", "on_date", "kind", "cum", "cum_rub", "delta",
+        F.coalesce(F.date_sub(F.lead("on_date").over(ends), 1), F.lit(end)).alias("to_date"),
+    ).join(base, "account_rk", "inner")
+    return runs.select(
+        "account_rk",
+        F.col("on_date").alias("from_date"),
+        "to_date",
+        _signed(F.col("char_type"), F.col("s"), F.col("cum") - F.col("delta")).alias("balance_in"),
+        _signed(F.col("char_type"), F.col("s"), F.col("cum")).alias("balance_out"),
+        _signed(F.col("char_type"), F.col("s_rub"), F.col("cum_rub")).alias("balance_out_rub"),
+        (F.col("kind") == 1).alias("moved"),
+    )
+
+
+def _seeded(types: DataFrame, seed: DataFrame | None) -> DataFrame:
+    """``(account_rk, char_type, s, s_rub)``: each account with its seed balance (0 when absent or NULL)."""
+    if seed is None:
+        return types.select("account_rk", "char_type", zero().alias("s"), zero().alias("s_rub"))
+    sd = seed.select("account_rk", F.col("balance_out").alias("_b"), F.col("balance_out_rub").alias("_br"))
+    return types.join(sd, "account_rk", "left").select(
+        "account_rk",
+        "char_type",
+        F.coalesce(F.col("_b"), zero()).alias("s"),
+        F.coalesce(F.col("_br"), zero()).alias("s_rub"),
+    )
+
+
 def account_balance(
     accounts: DataFrame,
     seed: DataFrame | None,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import month_starts
 from ledgerflow.operators import analytics, approx, audit, report
-from ledgerflow.plans.marts import balances_of, close_year_into, opening_of, turnover_of
+from ledgerflow.plans.marts import balances_of, close_year_into, runs_of, turnover_of
 from ledgerflow.plans.pipeline import YEAR_END, YEAR_START
 from ledgerflow.sources.extracts import Extracts
 
@@ -47,12 +47,12 @@ def fx_revaluation_month_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Average end-of-day balance per account and month."""
-    return analytics.average_daily_balance(balances_of(Extracts(spark, folder)))
+    return analytics.average_daily_balance(runs_of(Extracts(spark, folder)), YEAR_START, YEAR_END)
 
 
 def negative_balance_days(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that went below zero: days, first day and lowest balance."""
-    return analytics.negative_balance_days(balances_of(Extracts(spark, folder)))
+    return analytics.negative_balance_days(runs_of(Extracts(spark, folder)))
 
 
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,19 +76,19 @@ def account_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Statement lines: balance before, debit, credit and balance after, per account-day with movement."""
     x = Extracts(spark, folder)
     t = turnover_of(x)
-    return analytics.account_statement(t, balances_of(x, turnover=t), opening_of(x), x.accounts, YEAR_START)
+    return analytics.account_statement(runs_of(x, turnover=t), t)
 
 
 def daily_ledger_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Daily closing rouble balances per ledger account and type, by currency group."""
     x = Extracts(spark, folder)
-    return analytics.daily_ledger_balances(balances_of(x), x.accounts)
+    return analytics.daily_ledger_balances(runs_of(x), x.accounts, YEAR_START, YEAR_END)
 
 
 def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The bank's own snapshots of the year against the rolled-forward balances."""
     x = Extracts(spark, folder)
-    return analytics.snapshot_reconciliation(x.snapshots, balances_of(x), YEAR_START, YEAR_END)
+    return analytics.snapshot_reconciliation(x.snapshots, runs_of(x), YEAR_START, YEAR_END)
 
 
 def default_rate_turnover(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,14 @@ def balances_of(x: Extracts, start: date = YEAR_START, end: date = YEAR_END, day
     return marts.account_balance(x.accounts, opening_of(x, start - timedelta(days=1)), t, start, end, days)
 
 
+def runs_of(x: Extracts, start: date = YEAR_START, end: date = YEAR_END,
+            turnover: DataFrame | None = None) -> DataFrame:
+    """Balance runs of ``[start, end]`` seeded by the opening snapshot of ``start - 1``."""
+    t = turnover if turnover is not None else turnover_of(x, start, end)
+    return marts.balance_runs(marts.account_types(x.accounts), opening_of(x, start - timedelta(days=1)), t,
+                              start, end)
+
+
 # -- jobs ----------------------------------------------------------------------
 
 def account_turnover(spark: SparkSession, folder: str, start: date = YEAR_START, end: date = YEAR_END) -> DataFrame:
