@@ -84,11 +84,17 @@ def rate_calendar(rates: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
+def checked_rate_calendar(rates: DataFrame, start: date, end: date) -> DataFrame:
+    """The rate calendar of ``[start, end]``, marked for broadcast once its size is checked."""
+    return broadcast_if_small(rate_calendar(rates, start, end))
+
+
 def with_rate(df: DataFrame, rates: DataFrame, start: date, end: date,
-              currency: str = "currency_rk", day: str = "on_date") -> DataFrame:
+              currency: str = "currency_rk", day: str = "on_date", calendar: DataFrame | None = None) -> DataFrame:
     """``df`` plus ``rate``: the rate of ``currency`` valid on ``day``, 1 when there
-    is none or it is NULL.  Days outside ``[start, end]`` get no rate."""
-    cal = broadcast_if_small(rate_calendar(rates, start, end))
+    is none or it is NULL.  Days outside ``[start, end]`` get no rate.  A
+    calendar from ``checked_rate_calendar`` may be passed in to reuse it."""
+    cal = calendar if calendar is not None else checked_rate_calendar(rates, start, end)
     cal = cal.select(
         F.col("currency_rk").alias("_cur"), F.col("on_date").alias("_day"), F.col("reduced_cource").alias("_rate")
     )

@@ -60,14 +60,15 @@ def native_turnover(postings: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def convert_turnover(native: DataFrame, accounts: DataFrame, rates: DataFrame, start: date, end: date) -> DataFrame:
+def convert_turnover(native: DataFrame, accounts: DataFrame, rates: DataFrame, start: date, end: date,
+                     calendar: DataFrame | None = None) -> DataFrame:
     """Add rouble columns to daily native sums.
 
     The rate is that of the currency of the account version valid on the day,
     1 without a version, without a valid rate, or with a NULL rate.
     """
     with_ccy = account_version_on(native, accounts, ["currency_rk"])
-    r = with_rate(with_ccy, rates, start, end)
+    r = with_rate(with_ccy, rates, start, end, calendar=calendar)
     return r.select(
         "on_date",
         "account_rk",

@@ -181,6 +181,13 @@ def close_year(spark: SparkSession, folder: str, start: date = YEAR_START, end:
     return c.stored_report()
 
 
+def account_balance_runs(spark: SparkSession, folder: str, start: date = YEAR_START,
+                         end: date = YEAR_END) -> DataFrame:
+    """The year's balances as runs of unchanged balance per account: the balance
+    mart in a form whose size follows the movements, not accounts times days."""
+    return runs_of(Extracts(spark, folder), start, end)
+
+
 def period_turnover(spark: SparkSession, folder: str, start: date = date(2018, 4, 1),
                     end: date = date(2018, 6, 30)) -> DataFrame:
     """Rouble debit and credit totals per account over a period (default: Q2 2018)."""

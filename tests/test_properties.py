@@ -69,3 +69,21 @@ def test_running_sum_equals_day_loop(spark, seed, values):
     split = {(r["account_rk"], r["on_date"]): (r["balance_out"], r["balance_out_rub"])
              for r in first.unionByName(second).collect()}
     assert split == got
+
+
+def test_balance_runs_expand_to_the_daily_mart(spark, small):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans.marts import balances_of, runs_of
+    from ledgerflow.sources.extracts import Extracts
+
+    x = Extracts(spark, small)
+    runs = runs_of(x)
+    days = runs.select("account_rk", F.explode(F.sequence("from_date", "to_date")).alias("on_date"),
+                       "balance_out", "balance_out_rub")
+    expanded = sorted(map(tuple, days.select("on_date", "account_rk", "balance_out", "balance_out_rub").collect()))
+    daily = sorted(map(tuple, balances_of(x).collect()))
+    assert expanded == daily
+    # Runs never overlap and each moved run starts on a turnover day.
+    assert runs.groupBy("account_rk").agg(F.sum(F.datediff("to_date", "from_date") + 1).alias("d")).where(
+        "d != 365").count() == 0
