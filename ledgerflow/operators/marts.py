@@ -149,13 +149,16 @@ def roll_forward(
     grid = base.select(
         "account_rk", "char_type", "s", "s_rub", F.explode(out_days).alias("on_date"), F.lit(1).alias("kind")
     )
+    # Movement rows are partitioned by account like the grid, whose rows are
+    # generated where their account already is: the union keeps that
+    # partitioning, so only movements are shuffled, never the grid.
     moves = turnover.where(F.col("on_date").between(F.lit(start), F.lit(last))).select(
         "account_rk",
         bucket.alias("on_date"),
         F.lit(0).alias("kind"),
         (F.col("debet_amount") - F.col("credit_amount")).alias("delta"),
         (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("delta_rub"),
-    )
+    ).repartition("account_rk")
     w = (
         Window.partitionBy("account_rk")
         .orderBy("on_date", "kind")
@@ -203,7 +206,7 @@ def balance_runs(
         F.lit(1).alias("kind"),
         (F.col("debet_amount") - F.col("credit_amount")).alias("delta"),
         (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("delta_rub"),
-    )
+    ).repartition("account_rk")
     by_day = Window.partitionBy("account_rk").orderBy("on_date", "kind")
     rolled = marker.unionByName(moves).select(
         "account_rk", "on_date", "kind", "delta",
