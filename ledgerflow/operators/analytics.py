@@ -61,7 +61,10 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
 
     Ledger and rate are resolved once per account and day (from the distinct
     legs), and postings meet them by an equi-join on account and day, which
-    spreads even a very hot account over its days.
+    spreads even a very hot account over its days.  Each posting's debit is
+    converted (and rounded) on its own; the postings are then summed per day,
+    credit account and debit ledger before the credit side is looked up, so
+    the second join sees aggregated rows rather than postings.
     """
     keys = posting_legs(postings, start, end).select("account_rk", "on_date").distinct()
     ver = account_version_on(keys, accounts, ["account_number", "currency_rk"])
@@ -72,14 +75,16 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
                       F.col("ledger").alias("debet_ledger"), F.col("rate").alias("debet_rate"))
     cre = look.select(F.col("account_rk").alias("credit_account_rk"), F.col("on_date").alias("oper_date"),
                       F.col("ledger").alias("credit_ledger"))
-    j = p.join(deb, ["debet_account_rk", "oper_date"], "left").join(cre, ["credit_account_rk", "oper_date"], "left")
-    j = j.select(
-        F.trunc("oper_date", "month").alias("month_start"), "debet_ledger", "credit_ledger",
+    debit_side = p.join(deb, ["debet_account_rk", "oper_date"], "left").select(
+        "oper_date", "credit_account_rk", "debet_ledger",
         convert(F.col("debet_amount"), F.col("debet_rate")).alias("debit_rub"),
     )
-    return j.groupBy("month_start", "debet_ledger", "credit_ledger").agg(
-        F.count(F.lit(1)).alias("postings"),
-        money(F.coalesce(F.sum("debit_rub"), zero())).alias("debit_rub"),
+    partial = debit_side.groupBy("oper_date", "credit_account_rk", "debet_ledger").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("debit_rub").alias("s"))
+    j = partial.join(cre, ["credit_account_rk", "oper_date"], "left")
+    return j.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debet_ledger", "credit_ledger").agg(
+        F.sum("n").alias("postings"),
+        money(F.coalesce(F.sum("s"), zero())).alias("debit_rub"),
     )
 
 
