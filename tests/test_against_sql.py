@@ -24,6 +24,7 @@ CASES = {
     "rate_lookup": (marts.rate_lookup, sql.RATES_BY_DAY_2018),
     "account_on_date": (marts.account_on_date, sql.ACCOUNT_VERSION_BY_POSTING_DAY_2018),
     "ledger_lookup": (marts.ledger_lookup, sql.LEDGER_NAMES_BY_MONTH_2018),
+    "account_balance_runs": (marts.account_balance_runs, sql.BALANCE_RUNS_2018),
     "conform_postings": (loads.conform_postings, sql.TYPED_POSTINGS),
     "conform_balances": (loads.conform_balances, sql.TYPED_BALANCES),
     "conform_accounts": (loads.conform_accounts, sql.TYPED_ACCOUNTS),
