@@ -268,56 +268,60 @@ def account_balance_as_of(
     the version in force that day (latest start).  Turnover on days without a
     valid version is ignored and the balance carries over such gaps.  Once a
     day's type is neither asset nor liability the balance stays NULL.
+
+    Versions and turnover rows are each partitioned by account; the day grid
+    is generated and de-duplicated where its account already is, and a
+    turnover row takes the type of its own day's grid row inside the same
+    window, so the grid is never shuffled.
     """
     lo, hi = F.lit(start), F.lit(end)
-    v = accounts.where((F.col("data_actual_date") <= hi) & (F.col("data_actual_end_date") >= lo))
+    v = accounts.where((F.col("data_actual_date") <= hi) & (F.col("data_actual_end_date") >= lo)).select(
+        "account_rk", "data_actual_date", "data_actual_end_date", "char_type").repartition("account_rk")
     days = v.select(
-        "account_rk",
-        "data_actual_date",
-        "data_actual_end_date",
-        "char_type",
+        "account_rk", "data_actual_date", "data_actual_end_date", "char_type",
         F.explode(F.sequence(F.greatest(F.col("data_actual_date"), lo), F.least(F.col("data_actual_end_date"), hi)))
         .alias("on_date"),
     )
-    grid = days.groupBy("account_rk", "on_date").agg(
-        F.max_by("char_type", F.struct("data_actual_date", "data_actual_end_date", "char_type")).alias("char_type")
-    )
-    t = turnover.where(F.col("on_date").between(lo, hi)).select(
-        "account_rk", "on_date", "debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"
-    )
-    g = grid.join(t, ["account_rk", "on_date"], "left")
-    ct = F.col("char_type")
-
-    def move(d: str, c: str) -> Column:
-        dv, cv = F.coalesce(F.col(d), zero()), F.coalesce(F.col(c), zero())
-        return F.when(ct == F.lit(ASSET), dv - cv).when(ct == F.lit(LIABILITY), cv - dv)
-
-    w = (
-        Window.partitionBy("account_rk")
-        .orderBy("on_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    valid_type = ct.isin(ASSET, LIABILITY)
-    moved = g.select(
-        "account_rk",
-        "on_date",
-        F.sum(move("debet_amount", "credit_amount")).over(w).alias("cum"),
-        F.sum(move("debet_amount_rub", "credit_amount_rub")).over(w).alias("cum_rub"),
-        F.max(F.when(valid_type, 0).otherwise(1)).over(w).alias("broken"),
+    latest = Window.partitionBy("account_rk", "on_date").orderBy(
+        F.col("data_actual_date").desc(), F.col("data_actual_end_date").desc(), F.col("char_type").desc())
+    grid = days.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(
+        "account_rk", "on_date", F.lit(1).alias("kind"), "char_type",
+        F.lit(None).cast("decimal(24,8)").alias("delta"), F.lit(None).cast("decimal(24,8)").alias("delta_rub"),
     )
-    if seed is None:
-        s = moved.select("*", zero().alias("s"), zero().alias("s_rub"))
-    else:
-        sd = seed.select("account_rk", F.col("balance_out").alias("_b"), F.col("balance_out_rub").alias("_br"))
-        s = moved.join(sd, "account_rk", "left").select(
-            *moved.columns, F.coalesce("_b", zero()).alias("s"), F.coalesce("_br", zero()).alias("s_rub")
-        )
+    moves = turnover.where(F.col("on_date").between(lo, hi)).select(
+        "account_rk", "on_date", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("char_type"),
+        (F.col("debet_amount") - F.col("credit_amount")).alias("delta"),
+        (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("delta_rub"),
+    ).repartition("account_rk")
+    # Within an account, a day's turnover row comes right before that day's
+    # grid row (if the day has a valid version) and takes its type from it.
+    order = Window.partitionBy("account_rk").orderBy("on_date", "kind")
+    w = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = F.lead(F.struct("kind", "on_date", "char_type")).over(order)
+    typed = grid.unionByName(moves).withColumn("_next", nxt)
+    applies = (F.col("kind") == 0) & (F.col("_next.kind") == 1) & (F.col("_next.on_date") == F.col("on_date"))
+    t = F.col("_next.char_type")
+
+    def signed(delta: str) -> Column:
+        return F.when(applies & (t == F.lit(ASSET)), F.col(delta)).when(applies & (t == F.lit(LIABILITY)), -F.col(delta))
+
+    valid_type = F.col("char_type").isin(ASSET, LIABILITY)
+    moved = typed.select(
+        "account_rk", "on_date", "kind",
+        F.sum(signed("delta")).over(w).alias("cum"),
+        F.sum(signed("delta_rub")).over(w).alias("cum_rub"),
+        F.max(F.when(F.col("kind") == 1, F.when(valid_type, 0).otherwise(1))).over(w).alias("broken"),
+    ).where(F.col("kind") == 1)
+    s = moved.join(_seeded(accounts.select("account_rk").distinct().withColumn("char_type", F.lit(None)), seed),
+                   "account_rk", "left")
     ok = F.col("broken") == 0
     return s.select(
         "on_date",
         "account_rk",
-        F.when(ok, money(F.col("s") + F.col("cum"), "balance")).alias("balance_out"),
-        F.when(ok, money(F.col("s_rub") + F.col("cum_rub"), "balance")).alias("balance_out_rub"),
+        F.when(ok, money(F.coalesce(F.col("s"), zero()) + F.coalesce(F.col("cum"), zero()), "balance"))
+        .alias("balance_out"),
+        F.when(ok, money(F.coalesce(F.col("s_rub"), zero()) + F.coalesce(F.col("cum_rub"), zero()), "balance"))
+        .alias("balance_out_rub"),
     )
 
 
