@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codes import ASSET, LIABILITY, LOCAL_CURRENCY_CODES
-from ledgerflow.functions.money import convert, money, zero
+from ledgerflow.functions.codes import ASSET, LIABILITY
+from ledgerflow.functions.money import convert, is_local, money, zero
 from ledgerflow.operators.lookup import account_version_on, latest_account_version, rate_calendar, with_rate
 from ledgerflow.functions.dates import month_starts
 from ledgerflow.operators.marts import posting_legs
@@ -17,10 +17,6 @@ from ledgerflow.operators.sizing import broadcast_if_small
 
 
 
-def _local(code: Column) -> Column:
-    return code.isin(*LOCAL_CURRENCY_CODES)
-
-
 def double_entry_check(turnover: DataFrame, postings: DataFrame, start: date, end: date) -> DataFrame:
     """Per day with turnover: postings dated that day, total rouble debits and
     credits across accounts, and their difference."""
@@ -45,7 +41,7 @@ def monthly_turnover_by_ledger(turnover: DataFrame, accounts: DataFrame) -> Data
     t = t.select(
         F.trunc("on_date", "month").alias("month_start"),
         F.substring("account_number", 1, 5).alias("ledger_account"),
-        F.coalesce(_local(F.col("currency_code")), F.lit(False)).alias("local"),
+        F.coalesce(is_local(F.col("currency_code")), F.lit(False)).alias("local"),
         "account_rk", "debet_amount_rub", "credit_amount_rub",
     )
     return t.groupBy("month_start", "ledger_account", "local").agg(
@@ -93,7 +89,7 @@ def fx_revaluation(month_end_balances: DataFrame, accounts: DataFrame, rates: Da
     """Foreign-currency balances at month ends revalued at that day's rate,
     against the carried rouble balance."""
     latest = latest_account_version(accounts, ["currency_code", "currency_rk"]).where(
-        ~_local(F.col("currency_code")))
+        ~is_local(F.col("currency_code")))
     b = month_end_balances.join(latest, "account_rk", "inner")
     r = with_rate(b, rates, start, end)
     reval = convert(F.col("balance_out"), F.col("rate"))
@@ -232,7 +228,7 @@ def daily_ledger_balances(runs: DataFrame, accounts: DataFrame, start: date, end
         "account_rk",
         F.substring("account_number", 1, 5).alias("ledger_account"),
         F.col("char_type").alias("characteristic"),
-        _local(F.col("currency_code")).alias("local"),
+        is_local(F.col("currency_code")).alias("local"),
     )
     r = runs.join(latest, "account_rk", "inner")
     v = F.coalesce(F.col("balance_out_rub"), zero())
@@ -278,7 +274,7 @@ def default_rate_turnover(turnover: DataFrame, accounts: DataFrame, rates: DataF
     """Foreign-currency turnover converted at the default rate of one because
     no rate (or only a NULL rate) was in force that day."""
     t = account_version_on(turnover, accounts, ["currency_rk", "currency_code"])
-    t = t.where(F.col("currency_code").isNotNull() & ~_local(F.col("currency_code")))
+    t = t.where(F.col("currency_code").isNotNull() & ~is_local(F.col("currency_code")))
     cal = broadcast_if_small(rate_calendar(rates, start, end)).select(
         F.col("currency_rk").alias("_c"), F.col("on_date").alias("_d"), F.col("reduced_cource").alias("_r"))
     j = t.join(cal, (t["currency_rk"] == cal["_c"]) & (t["on_date"] == cal["_d"]), "left").where(F.col("_r").isNull())

@@ -19,15 +19,6 @@ from ledgerflow.schemas import MEASURES
 
 
 
-def accounts_in_period(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
-    """Per account, its latest-starting version that overlaps ``[lo, hi]``."""
-    v = accounts.where(overlaps(F.col("data_actual_date"), F.col("data_actual_end_date"), F.lit(lo), F.lit(hi)))
-    order = F.struct("data_actual_date", "data_actual_end_date", "account_number", "char_type",
-                     "currency_code", "currency_rk")
-    cols = ("account_number", "char_type", "currency_code", "currency_rk")
-    return v.groupBy("account_rk").agg(*[F.max_by(F.col(c), order).alias(c) for c in cols])
-
-
 def chart_in_period(ledger: DataFrame, lo: date, hi: date) -> DataFrame:
     """Chart rows in force during ``[lo, hi]``, the latest start per ledger account.
 
@@ -143,15 +134,6 @@ def f101(
     return f101_reports(accounts, ledger, balances, turnover, [on_date], local_codes)
 
 
-def charts_by_period(ledger: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
-    """``chart_in_period`` for several periods at once, tagged with ``from_date``."""
-    out = None
-    for lo, hi in periods:
-        rows = chart_in_period(ledger, lo, hi).withColumn("from_date", F.lit(lo))
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
 def rollforward_check(report: DataFrame) -> DataFrame:
     """Per report row, the closing total implied by opening plus signed turnover,
     and its difference from the stated closing total (NULL for other types)."""
