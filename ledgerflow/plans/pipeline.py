@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.dates import add_months, days_between, report_period
 from ledgerflow.operators import marts, report
 from ledgerflow.session import new_work_folder
-from ledgerflow.sources import fs
 from ledgerflow.sources.audit_log import AuditLog
 from ledgerflow.sources.extracts import Extracts
 from ledgerflow.sources.warehouse import Warehouse
@@ -86,25 +85,20 @@ class Close:
 
     def balances(self, start: date, end: date) -> int:
         """Balance slices of ``[start, end]`` rolled forward from the stored slice
-        of the day before, with the stored turnover slices."""
-        seed_day = start - timedelta(days=1)
-        seed, staged = self._staged_seed(self.w.read_slices(BALANCES, [seed_day]))
+        of the day before, with the stored turnover slices.
+
+        The seed is read straight from its own slice folder: the write replaces
+        only the slices of ``[start, end]``, never the seed's day, so the step
+        never overwrites files it reads.
+        """
+        seed = self.w.read_slices(BALANCES, [start - timedelta(days=1)])
         turnover = self.w.read_slices(TURNOVER, days_between(start, end))
         rows = marts.account_balance(self.inputs.accounts, seed, turnover, start, end)
-        try:
-            return self.audit.audited(
-                PROCESS, "load_dm_account_balance_f",
-                lambda: self.w.replace_slices(rows, BALANCES, days_between(start, end)),
-                {"start_date": start, "end_date": end},
-            )
-        finally:
-            fs.delete_own(self.w.spark, staged)
-
-    def _staged_seed(self, seed: DataFrame) -> tuple[DataFrame, str]:
-        """Copy the seed slice out of the mart, so the step never reads the
-        files that its own overwrite replaces."""
-        df, staged, _ = self.w._stage(seed)
-        return df, staged
+        return self.audit.audited(
+            PROCESS, "load_dm_account_balance_f",
+            lambda: self.w.replace_slices(rows, BALANCES, days_between(start, end)),
+            {"start_date": start, "end_date": end},
+        )
 
     def report(self, on_date: date) -> int:
         """The Form 101 report for ``on_date``, replacing its period's slice."""
