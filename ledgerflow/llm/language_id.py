@@ -144,7 +144,8 @@ def learn(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
             vectors = text_vectors(batch["text"])
             for lang, rows in batch.groupby("lang").indices.items():
                 sums[lang] = sums.get(lang, 0) + vectors[rows].sum(axis=0)
-        yield pd.DataFrame({"lang": list(sums), "total": [v.astype(float) for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "total": [v.astype(float) for v in sums.values()]})
 
     totals: dict[str, np.ndarray] = {}
     for row in sample.mapInPandas(add_up, "lang string, total array<double>").collect():

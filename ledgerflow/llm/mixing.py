@@ -116,11 +116,12 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[int] = WEIGHTS, m
 
 def apply_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as often as :func:`plan_mix` says, columns unchanged."""
-    copies = plan_mix(docs, seed).where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("_copies"))
+    copies = plan_mix(docs, seed).where(F.col("copies") > 0).select("doc_id", "copies")
     return (
-        docs.join(copies, "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(docs.columns)
+        docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+        .join(copies, "doc_id")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row.*")
     )
 
 
