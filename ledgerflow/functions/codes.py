@@ -1,7 +1,5 @@
 """Domain constants of the ledger."""
 
-from datetime import date
-
 # Account types are Cyrillic letters: U+0410 (asset) and U+041F (liability).
 # A Latin "A" looks identical but is a different type and yields NULL balances.
 ASSET = "А"
@@ -10,6 +8,3 @@ LIABILITY = "П"
 # Numeric ISO codes of the rouble: 810 (pre-1998 code, still used in account
 # numbers) and 643 (current code).  Accounts in any other currency are "foreign".
 LOCAL_CURRENCY_CODES = ("810", "643")
-
-# The end date that an open-ended account version carries.
-OPEN_END = date(2999, 12, 31)

@@ -51,11 +51,3 @@ def convert(amount: Column, rate: Column) -> Column:
 def is_local(currency_code: Column) -> Column:
     """True for rouble accounts (codes 810 and 643)."""
     return currency_code.isin(*LOCAL_CURRENCY_CODES)
-
-
-def signed_movement(char_type: Column, debit: Column, credit: Column) -> Column:
-    """Balance change of a day: debit minus credit for assets, the reverse for
-    liabilities, NULL for any other type.  Missing sides count as zero."""
-    d = F.coalesce(debit, zero())
-    c = F.coalesce(credit, zero())
-    return F.when(char_type == F.lit(ASSET), d - c).when(char_type == F.lit(LIABILITY), c - d)

@@ -4,10 +4,11 @@ account feed merge, and the Form 101 exchange file."""
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.functions.dates import report_period
 from ledgerflow.operators import audit, conform
 from ledgerflow.plans.marts import close_year_into
 from ledgerflow.plans.pipeline import Close, StoredInputs
@@ -170,10 +171,10 @@ def audited_load(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- Form 101 exchange file ----------------------------------------------------
 
-def export_f101(c: Close, path: str) -> int:
-    """Export every stored report row to ``path``, audited as ``csv_export_f101``."""
+def export_f101(c: Close, path: str, periods: list[tuple[date, date]] | None = None) -> int:
+    """Export the reports of ``periods``, or all stored ones, to ``path``, audited as ``csv_export_f101``."""
     return c.audit.audited("csv_export_f101", "export_dm_f101_round_f",
-                           lambda: delimited.export_report(c.w.read("dm.dm_f101_round_f"), path), {"file": path})
+                           lambda: delimited.export_report(c.stored_report(periods), path), {"file": path})
 
 
 def import_f101(c: Close, path: str) -> int:
@@ -217,5 +218,5 @@ def month_close(spark: SparkSession, files: Mapping[str, str], root: str, start:
     c = Close(StoredInputs(w), w)
     c.close_period(start, end)
     path = f"{root}/export/dm_f101_round_f.csv"
-    export_f101(c, path)
+    export_f101(c, path, [report_period(end + timedelta(days=1))])
     return delimited.import_report(spark, path)

@@ -11,11 +11,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import month_starts, report_period
+from ledgerflow.functions.dates import days_between, month_starts, report_period
 from ledgerflow.functions.intervals import overlaps
 from ledgerflow.functions.text import prefix_as_int
 from ledgerflow.operators import lookup, marts, report
-from ledgerflow.plans.pipeline import OPENING_DAY, YEAR_END, YEAR_START, Close
+from ledgerflow.plans.pipeline import BALANCES, OPENING_DAY, PROCESS, YEAR_END, YEAR_START, Close
 from ledgerflow.sources.extracts import Extracts
 from ledgerflow.operators.sizing import broadcast_if_small
 
@@ -139,7 +139,7 @@ def f101(spark: SparkSession, folder: str, on_date: date = date(2018, 2, 1)) ->
     rows = report.f101(x.accounts, x.ledger, bal, t, on_date)
     c.audit.audited("ds_to_dm", "dm.fill_f101_round_f",
                     lambda: c.w.replace_slices(rows, "dm.dm_f101_round_f", [(lo, hi)]),
-                    {"i_OnDate": on_date, "from_date": lo, "to_date": hi, "balance_date": opening_day})
+                    {"on_date": on_date, "from_date": lo, "to_date": hi, "balance_date": opening_day})
     return c.stored_report([(lo, hi)])
 
 
@@ -151,17 +151,36 @@ def close_period(spark: SparkSession, folder: str, start: date = YEAR_START,
     return c.stored_report([report_period(end + timedelta(days=1))])
 
 
+def stop_balances(c: Close, start: date, end: date, stop_after: date) -> None:
+    """Run the balance step until ``stop_after`` and break off, as a lost job would.
+
+    The audit log keeps the step as failed; its first slices are stored."""
+
+    def write_in_part() -> None:
+        c.w.replace_slices(c.balance_rows(start, stop_after), BALANCES, days_between(start, stop_after))
+        raise InterruptedError(f"stopped after {stop_after}")
+
+    try:
+        c.audit.audited(PROCESS, "load_dm_account_balance_f", write_in_part, {"start_date": start, "end_date": end})
+    except InterruptedError:
+        pass
+
+
 def close_period_rerun(spark: SparkSession, folder: str, start: date = YEAR_START,
                        end: date = date(2018, 1, 31), stop_after: date = date(2018, 1, 15)) -> DataFrame:
-    """A close that stops after part of its balance slices, then runs again from the start."""
+    """A close that breaks off while it writes balances, then runs again from the start."""
+    return rerun_close(spark, folder, start, end, stop_after).stored_report([report_period(end + timedelta(days=1))])
+
+
+def rerun_close(spark: SparkSession, folder: str, start: date, end: date, stop_after: date) -> Close:
+    """The stopped and repeated close of a period, with its marts and audit log."""
     c = Close.fresh(spark, folder, "close-rerun")
     c.opening(start - timedelta(days=1))
     c.turnover(start, end)
-    c.balances(start, stop_after)
-    # The stopped run never reached the report; the rerun repeats every step.
+    stop_balances(c, start, end, stop_after)
     rerun = Close(Extracts(spark, folder), c.w)
     rerun.close_period(start, end)
-    return rerun.stored_report([report_period(end + timedelta(days=1))])
+    return rerun
 
 
 def close_year_into(spark: SparkSession, folder: str, purpose: str = "close-year",

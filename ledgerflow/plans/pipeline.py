@@ -83,17 +83,20 @@ class Close:
             {"start_date": start, "end_date": end},
         )
 
-    def balances(self, start: date, end: date) -> int:
-        """Balance slices of ``[start, end]`` rolled forward from the stored slice
-        of the day before, with the stored turnover slices.
+    def balance_rows(self, start: date, end: date) -> DataFrame:
+        """Balances of ``[start, end]`` rolled forward from the stored slice of
+        the day before, with the stored turnover slices.
 
-        The seed is read straight from its own slice folder: the write replaces
-        only the slices of ``[start, end]``, never the seed's day, so the step
-        never overwrites files it reads.
+        The seed is read straight from its own slice folder: writing the rows
+        replaces only the slices of ``[start, end]``, never the seed's day.
         """
         seed = self.w.read_slices(BALANCES, [start - timedelta(days=1)])
         turnover = self.w.read_slices(TURNOVER, days_between(start, end))
-        rows = marts.account_balance(self.inputs.accounts, seed, turnover, start, end)
+        return marts.account_balance(self.inputs.accounts, seed, turnover, start, end)
+
+    def balances(self, start: date, end: date) -> int:
+        """Replace the balance slices of ``[start, end]``."""
+        rows = self.balance_rows(start, end)
         return self.audit.audited(
             PROCESS, "load_dm_account_balance_f",
             lambda: self.w.replace_slices(rows, BALANCES, days_between(start, end)),
@@ -125,7 +128,7 @@ class Close:
         rows = report.f101_reports(self.inputs.accounts, self.inputs.ledger, balances, turnover, on_dates)
         runs = [
             self.audit.start(PROCESS, "dm.fill_f101_round_f",
-                             {"i_OnDate": d, "from_date": lo, "to_date": hi, "balance_date": lo - timedelta(days=1)})
+                             {"on_date": d, "from_date": lo, "to_date": hi, "balance_date": lo - timedelta(days=1)})
             for d, (lo, hi) in zip(on_dates, periods)
         ]
         try:

@@ -164,50 +164,43 @@ SELECT month_start, ledger_account, chapter, ledger_account_name FROM (
 """
 
 
+REPORT_MEASURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
+
+
 def _f101_block(on_date: date) -> str:
-    """One period's report from the daily turnover and the balance range joins."""
-    lo, hi = report_period(on_date)
-    tag = on_date.strftime("%Y%m%d")
-    opening_day = lo - timedelta(days=1)
-    bal_in = (f"SELECT account_rk, balance_out_rub AS b FROM opening" if opening_day == date(2017, 12, 31)
-              else f"SELECT account_rk, balance_out_rub AS b FROM balances WHERE on_date = {_d(opening_day)}")
+    """One period's report: a row per account and measure, labelled with its ledger account, then summed."""
+    first, last = report_period(on_date)
+    before = first - timedelta(days=1)
+    start = "opening" if before == date(2017, 12, 31) else f"balances WHERE on_date = {_d(before)}"
+    within = f"BETWEEN {_d(first)} AND {_d(last)}"
+    kinds = {"rub": "AND rouble", "val": "AND NOT rouble", "total": ""}
+    sums = ",\n       ".join(
+        f"CAST(coalesce(sum(amount) FILTER (WHERE measure = '{m}' {only}), 0) AS DECIMAL(23,8)) AS {m}_{kind}"
+        for m in REPORT_MEASURES for kind, only in kinds.items()
+    )
     return f"""
-SELECT {_d(lo)} AS from_date, {_d(hi)} AS to_date, ch.chapter, substr(a.account_number, 1, 5) AS ledger_account,
-       a.char_type AS characteristic,
-       {_measure('bi.b', 'balance_in')},
-       {_measure('tt.d', 'turn_deb')},
-       {_measure('tt.c', 'turn_cre')},
-       {_measure('bo.b', 'balance_out')}
+SELECT {_d(first)} AS from_date, {_d(last)} AS to_date, names.chapter, held.ledger_account, held.characteristic,
+       {sums}
 FROM (
-    SELECT * FROM (
-        SELECT x.*, row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS rn
-        FROM acc x WHERE data_actual_date <= {_d(hi)} AND data_actual_end_date >= {_d(lo)}
-    ) WHERE rn = 1
-) a
-LEFT JOIN ({bal_in}) bi ON bi.account_rk = a.account_rk
-LEFT JOIN (SELECT account_rk, balance_out_rub AS b FROM balances WHERE on_date = {_d(hi)}) bo ON bo.account_rk = a.account_rk
+    SELECT account_rk, (max(struct_pack(since := data_actual_date, n := account_number))).n[1:5] AS ledger_account,
+           arg_max(char_type, data_actual_date) AS characteristic,
+           arg_max(currency_code, data_actual_date) IN ('643', '810') AS rouble
+    FROM acc WHERE data_actual_date <= {_d(last)} AND data_actual_end_date >= {_d(first)} GROUP BY account_rk
+) held
 LEFT JOIN (
-    SELECT account_rk, sum(debet_amount_rub) AS d, sum(credit_amount_rub) AS c
-    FROM turnover WHERE on_date BETWEEN {_d(lo)} AND {_d(hi)} GROUP BY account_rk
-) tt ON tt.account_rk = a.account_rk
+    SELECT account_rk, 'balance_in' AS measure, balance_out_rub AS amount FROM {start}
+    UNION ALL SELECT account_rk, 'balance_out', balance_out_rub FROM balances WHERE on_date = {_d(last)}
+    UNION ALL SELECT account_rk, 'turn_deb', debet_amount_rub FROM turnover WHERE on_date {within}
+    UNION ALL SELECT account_rk, 'turn_cre', credit_amount_rub FROM turnover WHERE on_date {within}
+) facts USING (account_rk)
 LEFT JOIN (
-    SELECT * FROM (
-        SELECT l.*, row_number() OVER (PARTITION BY ledger_account ORDER BY start_date DESC) AS rn
-        FROM led l WHERE start_date <= {_d(hi)} AND end_date >= {_d(lo)}
-    ) WHERE rn = 1
-) ch ON regexp_full_match(substr(a.account_number, 1, 5), '[0-9]{{5}}')
-     AND ch.ledger_account = CAST(substr(a.account_number, 1, 5) AS INTEGER)
-GROUP BY ch.chapter, substr(a.account_number, 1, 5), a.char_type
+    SELECT ledger_account AS number, arg_max(chapter, start_date) AS chapter
+    FROM led WHERE start_date <= {_d(last)} AND end_date >= {_d(first)} GROUP BY ledger_account
+) names ON names.number = TRY_CAST(held.ledger_account AS INTEGER)
+GROUP BY ALL
 """
 
 
-def _measure(v: str, name: str) -> str:
-    local = "a.currency_code IN ('810', '643')"
-    return (f"CAST(coalesce(sum(CASE WHEN {local} THEN {v} ELSE 0 END), 0) AS DECIMAL(23,8)) AS {name}_rub, "
-            f"CAST(coalesce(sum(CASE WHEN NOT ({local}) THEN {v} ELSE 0 END), 0) AS DECIMAL(23,8)) AS {name}_val, "
-            f"CAST(coalesce(sum({v}), 0) AS DECIMAL(23,8)) AS {name}_total")
-
-
 def f101_reports(on_dates: list[date]) -> str:
     ends = sorted({d - timedelta(days=1) for d in on_dates} | {report_period(d)[0] - timedelta(days=1) for d in on_dates})
     days = " UNION ALL ".join(f"SELECT {_d(e)} AS on_date" for e in ends)

@@ -83,46 +83,36 @@ led AS (
     FROM md_ledger_account_s
 )"""
 
-# Daily turnover of 2018 as a full join of debit and credit sums, converted with
-# the rate of the account version and rate version valid that day.
+# Daily turnover of 2018: both sides of every posting in one list, summed once,
+# then priced with the rate of the account's currency that day.
 TURNOVER_2018 = """,
-deb AS (
-    SELECT oper_date AS d, debet_account_rk AS a, sum(debet_amount) AS s
-    FROM p WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31' GROUP BY 1, 2
+sides AS (
+    SELECT oper_date AS on_date, debet_account_rk AS account_rk, debet_amount AS debit, NULL AS credit FROM p
+    UNION ALL
+    SELECT oper_date, credit_account_rk, NULL, credit_amount FROM p
 ),
-cre AS (
-    SELECT oper_date AS d, credit_account_rk AS a, sum(credit_amount) AS s
-    FROM p WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31' GROUP BY 1, 2
+account_days AS (
+    SELECT on_date, account_rk, CAST(coalesce(sum(debit), 0) AS DECIMAL(23,8)) AS debit,
+           CAST(coalesce(sum(credit), 0) AS DECIMAL(23,8)) AS credit
+    FROM sides WHERE year(on_date) = 2018 GROUP BY ALL
 ),
-tv AS (
-    SELECT coalesce(deb.d, cre.d) AS on_date, coalesce(deb.a, cre.a) AS account_rk,
-           CAST(coalesce(cre.s, 0) AS DECIMAL(23,8)) AS credit_amount,
-           CAST(coalesce(deb.s, 0) AS DECIMAL(23,8)) AS debet_amount
-    FROM deb FULL JOIN cre ON deb.d = cre.d AND deb.a = cre.a
+currency_days AS (
+    SELECT d.on_date, d.account_rk, any_value(d.debit) AS debit, any_value(d.credit) AS credit,
+           (max(struct_pack(since := a.data_actual_date, currency := a.currency_rk))).currency AS currency_rk
+    FROM account_days d LEFT JOIN acc a
+         ON a.account_rk = d.account_rk AND d.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+    GROUP BY ALL
 ),
-tv_ver AS (
-    SELECT * FROM (
-        SELECT tv.*, acc.currency_rk,
-               row_number() OVER (PARTITION BY tv.on_date, tv.account_rk ORDER BY acc.data_actual_date DESC NULLS LAST) AS rn
-        FROM tv LEFT JOIN acc ON acc.account_rk = tv.account_rk
-             AND tv.on_date BETWEEN acc.data_actual_date AND acc.data_actual_end_date
-    ) WHERE rn = 1
-),
-tv_rate AS (
-    SELECT * FROM (
-        SELECT tv_ver.on_date, tv_ver.account_rk, tv_ver.credit_amount, tv_ver.debet_amount,
-               coalesce(rt.reduced_cource, 1) AS rate,
-               row_number() OVER (PARTITION BY tv_ver.on_date, tv_ver.account_rk ORDER BY rt.data_actual_date DESC NULLS LAST) AS rn2
-        FROM tv_ver LEFT JOIN rt ON rt.currency_rk = tv_ver.currency_rk
-             AND tv_ver.on_date >= rt.data_actual_date
-             AND (rt.data_actual_end_date IS NULL OR rt.data_actual_end_date >= tv_ver.on_date)
-    ) WHERE rn2 = 1
+priced AS (
+    SELECT c.on_date, c.account_rk, any_value(c.debit) AS debit, any_value(c.credit) AS credit,
+           CAST(coalesce((max(struct_pack(since := r.data_actual_date, rate := r.reduced_cource))).rate, 1) AS DECIMAL(14,8)) AS rate
+    FROM currency_days c LEFT JOIN rt r
+         ON r.currency_rk = c.currency_rk AND c.on_date BETWEEN r.data_actual_date
+            AND coalesce(r.data_actual_end_date, DATE '9999-12-31')
+    GROUP BY ALL
 ),
 turnover AS (
-    SELECT on_date, account_rk,
-           credit_amount,
-           CAST(credit_amount * CAST(rate AS DECIMAL(14,8)) AS DECIMAL(23,8)) AS credit_amount_rub,
-           debet_amount,
-           CAST(debet_amount * CAST(rate AS DECIMAL(14,8)) AS DECIMAL(23,8)) AS debet_amount_rub
-    FROM tv_rate
+    SELECT on_date, account_rk, credit AS credit_amount, CAST(credit * rate AS DECIMAL(23,8)) AS credit_amount_rub,
+           debit AS debet_amount, CAST(debit * rate AS DECIMAL(23,8)) AS debet_amount_rub
+    FROM priced
 )"""

@@ -35,8 +35,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder; the folder it moves into is made if it is missing."""
     fs, p = _fs(spark, src)
     q = spark._jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(q.getParent())
     if not fs.rename(p, q):
         raise OSError(f"could not rename {src} to {dst}")
 

@@ -2,15 +2,13 @@
 
 Writes follow three patterns:
 
-* ``replace`` and ``upsert`` first stage the new contents as Parquet in the
-  shared folder, which runs every check (a bad value or a repeated key
-  raises there) and cuts the lineage to the target.  Only then is the target
-  overwritten from the staged copy, so a failed load leaves it unchanged and a
-  merge never reads the files it overwrites.
+* ``replace`` and ``upsert`` write the new contents once, as a new version
+  beside the table, which runs every check (a bad value or a repeated key
+  raises there).  The complete version then takes the table's place by
+  renaming, so a load that fails at any point leaves every stored row there.
 * ``replace_slices`` overwrites only the date slices (partitions) it is given,
   using Spark's dynamic partition overwrite; a requested slice that the new
   data leaves empty is overwritten with an empty slice.
-* ``append`` adds rows (the audit events).
 
 Every write reports its row count through an ``Observation`` on the written
 DataFrame, so counting does not scan the data again.
@@ -27,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators.merge import upsert as merge_rows
-from ledgerflow.session import shared_root
 from ledgerflow.sources import fs
 
 LAYER_OF = {
@@ -141,26 +138,34 @@ class Warehouse:
         df = self.spark.read.schema(spec.schema).option("basePath", self.path(table)).parquet(*paths)
         return df.select(*spec.columns)
 
-    # -- staged writes -------------------------------------------------
-    def _stage(self, df: DataFrame) -> tuple[DataFrame, str, int]:
-        staged = f"{shared_root(self.spark)}/ledgerflow-staging/{uuid.uuid4().hex}"
-        counted, obs = _count(df)
-        counted.write.parquet(staged)
-        return self.spark.read.schema(df.schema).parquet(staged), staged, int(obs.get["rows"])
+    # -- whole-table writes ---------------------------------------------
+    def _switch(self, df: DataFrame, table: str) -> None:
+        """Write a complete new version of the table beside it, then put it in the table's place.
 
-    def replace(self, df: DataFrame, table: str) -> int:
-        """Replace the table's rows with ``df``'s; nothing changes if ``df`` fails."""
-        spec = self.spec(table)
-        staged_df, staged, n = self._stage(df.select(*spec.columns))
+        Until the new version is complete the table is untouched.  The old
+        version moves to ``_previous`` and stays there for retention jobs to
+        remove; if the switch fails, it moves back.
+        """
+        version = uuid.uuid4().hex[:12]
+        target = self.path(table)
+        new, old = f"{self.root}/_next/{table}-{version}", f"{self.root}/_previous/{table}-{version}"
+        writer = df.write.partitionBy(*SLICES[table]) if table in SLICES else df.write
+        writer.parquet(new)
+        replaced = fs.exists(self.spark, target)
+        if replaced:
+            fs.rename(self.spark, target, old)
         try:
-            w = staged_df.write.mode("overwrite")
-            parts = SLICES.get(table, ())
-            if parts:
-                w = w.partitionBy(*parts)
-            w.parquet(self.path(table))
-        finally:
-            fs.delete_own(self.spark, staged)
-        return n
+            fs.rename(self.spark, new, target)
+        except Exception:
+            if replaced:
+                fs.rename(self.spark, old, target)
+            raise
+
+    def replace(self, df: DataFrame, table: str) -> int:
+        """Replace the table's rows with ``df``'s; nothing changes if ``df`` or the write fails."""
+        counted, obs = _count(df.select(*self.spec(table).columns))
+        self._switch(counted, table)
+        return int(obs.get["rows"])
 
     def upsert(self, incoming: DataFrame, table: str, keys: Sequence[str] | None = None) -> int:
         """Merge a delivery on the table's key; returns the delivery's row count.
@@ -173,11 +178,7 @@ class Warehouse:
         current = self.read(table)
         counted, obs = _count(incoming.select(*spec.columns))
         merged = merge_rows(current, counted, keys, spec.name)
-        staged_df, staged, _ = self._stage(merged)
-        try:
-            staged_df.write.mode("overwrite").parquet(self.path(table))
-        finally:
-            fs.delete_own(self.spark, staged)
+        self._switch(merged, table)
         return int(obs.get["rows"])
 
     def replace_slices(self, df: DataFrame, table: str, slices: Sequence[date | tuple],
@@ -203,9 +204,8 @@ class Warehouse:
         if per_slice:
             key = F.struct(*[F.col(p) for p in parts])
             each = [F.count_if(key == F.struct(*[F.lit(v) for v in s])).alias(f"n{i}") for i, s in enumerate(ordered)]
-        # Cluster by slice so that a slice is written by one task into few
-        # files, rather than every task writing a small file into every slice.
-        counted, obs = _count(rows.repartition(*[F.col(p) for p in parts]), [seen, *each])
+        # Rows of a slice go to few tasks, and a large slice to several of them.
+        counted, obs = _count(rows.hint("rebalance", *[F.col(p) for p in parts]), [seen, *each])
         (
             counted.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -222,10 +222,3 @@ class Warehouse:
             m = obs.get
             return {s: int(m[f"n{i}"]) for i, s in enumerate(ordered)}
         return int(obs.get["rows"])
-
-    def append(self, df: DataFrame, table: str) -> None:
-        w = df.select(*self.spec(table).columns).write.mode("append")
-        if table in JSON_TABLES:
-            w.option("timestampFormat", EVENT_TIME_FORMAT).json(self.path(table))
-        else:
-            w.parquet(self.path(table))

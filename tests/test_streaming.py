@@ -58,23 +58,48 @@ def test_stream_turnover_equals_batch_and_survives_a_replayed_batch(spark):
 
     _write_batches(spark, src, BATCHES[:2], RAW)
     stream = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(src)
-    first = ts.start_turnover_stream(stream, FailsAfterWriting(), f"{root}/checkpoint", Y0, Y1)
+    first = ts.start_turnover_stream(stream, FailsAfterWriting(), f"{root}/checkpoint")
     try:
         first.awaitTermination()
     except Exception:
         pass
     _write_batches(spark, src, BATCHES[2:], RAW)
     stream = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(src)
-    ts.start_turnover_stream(stream, sink, f"{root}/checkpoint", Y0, Y1).awaitTermination()
+    ts.start_turnover_stream(stream, sink, f"{root}/checkpoint").awaitTermination()
 
     everything = spark.createDataFrame([r for b in BATCHES for r in b], RAW)
     expected = marts.account_turnover(type_postings(everything), acc, rates, Y0, Y1)
-    assert _rows(log.current()) == _rows(expected)
-    day1 = {r["account_rk"]: r for r in log.current().collect() if r["on_date"] == date(2018, 1, 1)}
+    assert _rows(sink.current()) == _rows(expected)
+    day1 = {r["account_rk"]: r for r in sink.current().collect() if r["on_date"] == date(2018, 1, 1)}
     assert day1[1]["credit_amount"] == D("20") and day1[2]["debet_amount"] == D("20")
     assert day1[2]["debet_amount_rub"] == D("1210")
 
 
+def test_stream_balances_count_postings_of_any_lateness_and_survive_a_restart(spark):
+    root = new_work_folder(spark, "test-balance-stream")
+    src = f"{root}/source"
+    acc, rates = _accounts_and_rates(spark)
+    seed = spark.createDataFrame([], schemas.BALANCE_MART.schema)
+    turnover = ts.TurnoverSink(ts.turnover_log(spark, root), acc, rates, Y0, Y1)
+    sink = ts.BalanceSink(turnover, ts.balance_log(spark, root), acc, seed, Y0, Y1)
+    sink.initial()
+    # Made-up postings: 45 and 60 days late, and one before the year.
+    batches = [
+        [("01-06-2018", 1, 2, "10", "10")],
+        [("17-04-2018", 1, 2, "1", "1"), ("02-04-2018", 2, 1, "2", "2")],
+        [("31-12-2017", 1, 2, "5", "5")],
+    ]
+    for batch in batches:
+        _write_batches(spark, src, [batch], RAW)
+        stream = spark.readStream.schema(RAW).parquet(src)
+        ts.start_turnover_stream(stream, sink, f"{root}/checkpoint").awaitTermination()
+    everything = type_postings(spark.createDataFrame([r for b in batches for r in b], RAW))
+    expected = marts.account_turnover(everything, acc, rates, Y0, Y1)
+    assert _rows(turnover.current()) == _rows(expected) and expected.count() == 6
+    assert _rows(sink.balances.current()) == _rows(marts.account_balance(acc, seed, expected, Y0, Y1))
+    assert sink.balances.rows(1).agg({"on_date": "min"}).first()[0] == date(2018, 4, 2)
+
+
 def test_stream_run_log_equals_batch(spark):
     root = new_work_folder(spark, "test-run-log-stream")
     src = f"{root}/source"
