@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import shutil
 import tempfile
 from pathlib import Path
@@ -41,6 +42,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_unused_files(spark: SparkSession) -> None:
+    """Let Spark delete shuffle and checkpoint files that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which loops over small
+    plans seldom cause by themselves.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged.
 

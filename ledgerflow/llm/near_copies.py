@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from ledgerflow.llm.common import cut_lineage, read_table, share_code
+from ledgerflow.llm.common import cut_lineage, free_unused_files, read_table, share_code
 from ledgerflow.llm.components import component_stars
 from ledgerflow.llm.words import BASE, run_hashes, split_words, word_hashes
 
@@ -16,7 +16,9 @@ SHINGLE = 5
 SIMILAR_PERCENT = 80
 # A document lies in one region per band; a band is the least shingle under each of ROWS random orders.
 # Two documents at the threshold share no region with probability (1 - 0.8**ROWS)**BANDS, below 1e-9.
-BANDS, ROWS = 72, 6
+BANDS, ROWS = 110, 8
+# Similar documents share about 18 regions, and fewer than this many with probability below 1e-7.
+COMMON_REGIONS = 2
 # Pivots are tried while more pairs than this many times the documents are undecided.
 FEW_PAIRS = 2
 
@@ -91,14 +93,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         .groupBy("set_digest")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("regions").alias("regions"))
     )
-    placed = nodes.select("node", "size", F.explode("regions").alias("region"))
-    shared = placed.groupBy("region").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a < _b")
+    # Shuffled once: counting the members and finding them again both read this exchange.
+    placed = nodes.select("node", "size", F.explode("regions").alias("region")).repartition("region")
+    shared = (
+        placed.groupBy("region")
+        .agg(F.min("node").alias("_a"), F.max("node").alias("_b"), F.min("size").alias("_size"))
+        .where("_a < _b AND _size > 0")
+    )
     members = cut_lineage(placed.join(shared.select("region"), "region"))
     sets = cut_lineage(
         docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
         .select("doc_id", shingles_of("text").alias("shingles"))
         .dropDuplicates(["doc_id"])
     )
+    free_unused_files(docs.sparkSession)
     stars = connect(members, sets)
     component = nodes.select("set_digest", "node").join(stars, nodes["node"] == stars["a"], "left").select(
         "set_digest", F.coalesce("b", "node").alias("component_id")
@@ -142,12 +150,16 @@ def connect(members: DataFrame, sets: DataFrame) -> DataFrame:
             .join(others.alias("q"), "region")
             .where("p.component != q.component AND " + sizes_fit + (" AND p.node > q.node" if last else ""))
             .select(F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b"))
-            .distinct()
+            .groupBy("a", "b")
+            .count()
+            .where(F.col("count") >= (COMMON_REGIONS if last else 1))
+            .drop("count")
         )
         stars = component_stars(stars.union(links(pairs, sets)))
         if last:
             return stars
         attempt, undecided = attempt + 1, pairs_left
+        free_unused_files(members.sparkSession)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
