@@ -17,8 +17,8 @@ SIMILAR_PERCENT = 80
 # A document lies in one region per band; a band is the least shingle under each of ROWS random orders.
 # Two documents at the threshold share no region with probability (1 - 0.8**ROWS)**BANDS, below 1e-9.
 BANDS, ROWS = 110, 8
-# Similar documents share about 18 regions, and fewer than this many with probability below 1e-7.
-COMMON_REGIONS = 2
+# Similar documents share about 18 regions, and fewer than this many with probability below 1e-6.
+COMMON_REGIONS = 3
 # Pivots are tried while more pairs than this many times the documents are undecided.
 FEW_PAIRS = 2
 
@@ -88,6 +88,26 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         return pd.Series([shingle_set(text).view(np.int64) for text in texts], dtype=object)
 
     sketched = cut_lineage(docs.select("doc_id", sketch("text").alias("_s")).select("doc_id", "_s.*"))
+    members = region_members(sketched)
+    sketched = cut_lineage(sketched.drop("regions"))
+    sets = cut_lineage(
+        docs.select("doc_id", "text")
+        .join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+        .select("doc_id", shingles_of("text").alias("shingles"))
+        .dropDuplicates(["doc_id"])
+    )
+    stars = connect(members, sets)
+    nodes = sketched.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
+    component = nodes.join(stars, nodes["node"] == stars["a"], "left").select(
+        "set_digest", F.coalesce("b", "node").alias("component_id")
+    )
+    return sketched.join(component, "set_digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def region_members(sketched: DataFrame) -> DataFrame:
+    """``region``, ``node`` and ``size`` of all nodes that share a region with another one."""
     nodes = (
         sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_digest")
@@ -100,66 +120,62 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("_a"), F.max("node").alias("_b"), F.min("size").alias("_size"))
         .where("_a < _b AND _size > 0")
     )
-    members = cut_lineage(placed.join(shared.select("region"), "region"))
-    sets = cut_lineage(
-        docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-        .select("doc_id", shingles_of("text").alias("shingles"))
-        .dropDuplicates(["doc_id"])
-    )
-    free_unused_files(docs.sparkSession)
-    stars = connect(members, sets)
-    component = nodes.select("set_digest", "node").join(stars, nodes["node"] == stars["a"], "left").select(
-        "set_digest", F.coalesce("b", "node").alias("component_id")
-    )
-    return sketched.join(component, "set_digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return cut_lineage(placed.join(shared.select("region"), "region"))
 
 
 def connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Link the members of all regions; returns the stars of their components."""
     stars = members.sparkSession.createDataFrame([], "a long, b long")
-    attempt, undecided = 0, None
-    sizes_fit = "100 * least(p.size, q.size) >= {0} * greatest(p.size, q.size)".format(SIMILAR_PERCENT)
-    while True:
-        labelled = members.join(stars, members["node"] == stars["a"], "left").select(
-            "region", "node", "size", F.coalesce("b", "node").alias("component")
-        )
-        parts = labelled.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
-        open_regions = (
-            parts.groupBy("region")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-            .select("region", ((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"))
-            .where("pairs > 0")
-        )
-        rest = cut_lineage(labelled.join(open_regions, "region"))
-        pairs_left, n = rest.select("region", "pairs").distinct().agg(F.sum("pairs")).first()[0], rest.count()
-        if not n:
-            return stars
-        last = pairs_left <= FEW_PAIRS * n or (undecided is not None and pairs_left > 0.9 * undecided)
-        if last:
-            others = rest
-        else:
-            # The same order of nodes in all regions, so that regions of one group choose the same pivot.
-            order = F.struct(F.xxhash64("node", F.lit(attempt)), "node", "size", "component")
-            others = rest.groupBy("region").agg(F.min(order).alias("_p")).select(
-                "region", "_p.node", "_p.size", "_p.component"
-            )
-        pairs = (
-            rest.alias("p")
-            .join(others.alias("q"), "region")
-            .where("p.component != q.component AND " + sizes_fit + (" AND p.node > q.node" if last else ""))
-            .select(F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b"))
-            .groupBy("a", "b")
-            .count()
-            .where(F.col("count") >= (COMMON_REGIONS if last else 1))
-            .drop("count")
-        )
-        stars = component_stars(stars.union(links(pairs, sets)))
-        if last:
-            return stars
-        attempt, undecided = attempt + 1, pairs_left
+    attempt, undecided, done = 0, None, False
+    while not done:
         free_unused_files(members.sparkSession)
+        stars, undecided, done = compare(members, sets, stars, attempt, undecided)
+        attempt += 1
+    return stars
+
+
+def compare(
+    members: DataFrame, sets: DataFrame, stars: DataFrame, attempt: int, before: float | None
+) -> tuple[DataFrame, float, bool]:
+    """Compare the open regions' members with one pivot each, or all of them if few pairs are undecided.
+
+    ``before`` is the number of undecided pairs of the attempt before; all are
+    compared too when pivots no longer lower it much.  Returns the new stars,
+    the number of undecided pairs found, and whether nothing is left to do.
+    """
+    labelled = members.join(stars, members["node"] == stars["a"], "left").select(
+        "region", "node", "size", F.coalesce("b", "node").alias("component")
+    )
+    parts = labelled.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
+    open_regions = (
+        parts.groupBy("region")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        .select("region", ((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"))
+        .where("pairs > 0")
+    )
+    rest = cut_lineage(labelled.join(open_regions, "region"))
+    undecided = rest.select("region", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
+    if not undecided:
+        return stars, 0, True
+    last = undecided <= FEW_PAIRS * rest.count() or (before is not None and undecided > 0.9 * before)
+    if last:
+        others = rest
+    else:
+        # The same order of nodes in all regions, so that regions of one group choose the same pivot.
+        order = F.struct(F.xxhash64("node", F.lit(attempt)), "node", "size", "component")
+        others = rest.groupBy("region").agg(F.min(order).alias("_p")).select("region", "_p.node", "_p.size", "_p.component")
+    sizes_fit = f"100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)"
+    pairs = (
+        rest.alias("p")
+        .join(others.alias("q"), "region")
+        .where("p.component != q.component AND " + sizes_fit + (" AND p.node > q.node" if last else ""))
+        .select(F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b"))
+        .groupBy("a", "b")
+        .count()
+        .where(F.col("count") >= COMMON_REGIONS)
+        .drop("count")
+    )
+    return component_stars(stars.union(links(pairs, sets))), undecided, last
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
