@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
-from ledgerflow.llm.common import cut_lineage, read_table, share_code
+from ledgerflow.llm.common import read_table, share_code
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -174,6 +174,8 @@ def stored(text: str) -> list:
 
 def template_nodes(root: Node, others: list[str]) -> set[int]:
     """Elements whose text is the same at the same place of every other page that is no copy of this one."""
+    if not others:
+        return set()
     own = outline("", [root])
     nodes: dict[int, list[Node]] = {}
 
@@ -210,14 +212,18 @@ def articles(node: Node) -> list[Node]:
 def main_text(html: str | None, others: list[str]) -> str:
     """The article of a page.
 
-    Marked articles are taken whole.  Otherwise the page is aligned with the
-    outlines of ``others``: what is constant is template, what varies is content.
+    The page is aligned with the outlines of ``others``: what is constant is
+    template, what varies is content.  If articles are marked, only they count
+    as content; when all of them are constant the other pages carry copies of
+    them, and they stay.
     """
     root = tree_of(html)
+    template = template_nodes(root, others)
     marked = articles(root)
     if marked:
-        return " ".join(filter(None, map(text_under, marked)))
-    return text_under(root, template_nodes(root, others) if others else frozenset())
+        varying = [node for node in marked if id(node) not in template] or marked
+        return " ".join(filter(None, map(text_under, varying)))
+    return text_under(root, template)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -245,17 +251,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     hosted = pages.select("page_id", "url", "html", F.when(host != "", host).alias("_host"))
     draw = F.xxhash64("page_id")
-    picked = (
+    # Only outlines are gathered by host, never pages.
+    templates = (
         hosted.where(F.col("_host").isNotNull())
+        .select("_host", draw.alias("_draw"), outlines("html").alias("_outline"))
         .groupBy("_host")
-        .agg(F.min_by("page_id", draw).alias("_a"), F.max_by("page_id", draw).alias("_b"))
-        .select("_host", F.explode(F.array_distinct(F.array("_a", "_b"))).alias("page_id"))
-    )
-    templates = cut_lineage(
-        hosted.join(picked, ["_host", "page_id"])
-        .select("_host", outlines("html").alias("_outline"))
-        .groupBy("_host")
-        .agg(F.collect_set("_outline").alias("_others"))
+        .agg(F.min_by("_outline", "_draw").alias("_a"), F.max_by("_outline", "_draw").alias("_b"))
+        .select("_host", F.array_distinct(F.array("_a", "_b")).alias("_others"))
     )
     return (
         hosted.join(templates, "_host", "left")
