@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_hexdigest
+from xxhash import xxh3_128_digest
 
 from ledgerflow.llm.common import cut_lineage, free_unused_files, read_table, share_code
 from ledgerflow.llm.components import component_stars
@@ -14,11 +16,15 @@ from ledgerflow.llm.words import BASE, run_hashes, split_words, word_hashes
 
 SHINGLE = 5
 SIMILAR_PERCENT = 80
-# A document lies in one region per band; a band is the least shingle under each of ROWS random orders.
-# Two documents at the threshold share no region with probability (1 - 0.8**ROWS)**BANDS, below 1e-9.
-BANDS, ROWS = 110, 8
-# Similar documents share about 18 regions, and fewer than this many with probability below 1e-6.
-COMMON_REGIONS = 3
+# A document lies in one region per band: the least shingle under each of some random orders names it.
+# Two documents at the threshold share no region with probability (1 - 0.8**rows)**bands, below 1e-8 for both.
+# Wide regions (bands, rows) are cheap and find the documents that can have a partner at all.
+WIDE = (38, 4)
+# Narrow ones hold few documents that only have a passage in common.
+NARROW = (190, 10)
+# Outlines are bits that agree in half of the places where documents differ.  Similar documents
+# differ in about 51 of 512, and in more than this many with probability below 1e-6.
+OUTLINE_LONGS, MOST_UNLIKE = 8, 86
 # Pivots are tried while more pairs than this many times the documents are undecided.
 FEW_PAIRS = 2
 
@@ -32,20 +38,28 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(SHINGLE, len(hashes)))) if len(hashes) else np.zeros(0, np.uint64)
 
 
-def region_keys(shingles: np.ndarray) -> np.ndarray:
-    """The region of a document in each band."""
-    if not len(shingles):
-        return np.zeros(0, np.int64)
-    random = np.random.default_rng(11)
-    orders = random.integers(0, 2**31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
-    mixers = random.integers(0, 2**62, ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+def least_shingles(shingles: np.ndarray, orders: int) -> np.ndarray:
+    """The least shingle under each of ``orders`` random orders, as its place in that order."""
+    factors = np.random.default_rng(11).integers(0, 2**31, orders, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
+    least = np.full(orders, 2**32 - 1, np.uint32)
     for start in range(0, len(values), 2048):
-        np.minimum(least, (orders * values[start : start + 2048]).min(axis=1), out=least)
-    keys = (least.reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)) * mixers
+        np.minimum(least, (factors * values[start : start + 2048]).min(axis=1), out=least)
+    return least
+
+
+def region_keys(least: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """The region of a document in each band."""
+    mixers = np.random.default_rng(12).integers(0, 2**62, rows, np.uint64) * np.uint64(2) + np.uint64(1)
+    keys = (least.reshape(bands, rows).astype(np.uint64) + np.uint64(1)) * mixers
     combined = (keys ^ (keys >> np.uint64(29))).sum(axis=1, dtype=np.uint64) * np.uint64(BASE)
-    return (combined + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return (combined + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
+
+def outline(least: np.ndarray) -> np.ndarray:
+    """One random bit of each of the first least shingles."""
+    bits = (least[: 64 * OUTLINE_LONGS].astype(np.uint64) * np.uint64(BASE)) >> np.uint64(63)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def similar(common: Column, a: Column, b: Column) -> Column:
@@ -64,41 +78,60 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """The component of every document in the graph of similar documents.
 
     Documents with equal shingle sets are one node, so exact copies cost
-    nothing.  Nodes lie in regions such that similar ones share a region.  In
-    every region one pivot is compared with the members outside its component:
-    a large group of near-copies joins up through a few pivots, and no region
-    is expanded into pairs.  A region whose members are all in one component
-    is done.  When few undecided pairs remain, all of them are compared.
+    nothing.  Nodes lie in regions such that similar ones share a region: wide
+    regions first leave out the nodes that are alone in all of theirs, and the
+    others are placed in narrow ones.  In every narrow region one pivot is
+    compared with the members outside its component: a large group of
+    near-copies joins up through a few pivots, and no region is expanded into
+    pairs.  A region whose members are all in one component is done.  When few
+    undecided pairs remain, all of them are compared.
 
     NULL texts and texts without words link with nothing.  Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable.
     """
-    share_code(docs.sparkSession)
+    spark = docs.sparkSession
+    share_code(spark)
 
-    @F.pandas_udf("n_shingles long, set_digest string, regions array<long>")
+    @F.pandas_udf("n_shingles long, set_digest binary, regions array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             shingles = shingle_set(text)
-            rows.append((len(shingles), xxh3_128_hexdigest(shingles.tobytes()), region_keys(shingles)))
+            regions = region_keys(least_shingles(shingles, math.prod(WIDE)), *WIDE)
+            rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), regions))
         return pd.DataFrame(rows, columns=["n_shingles", "set_digest", "regions"])
 
-    @F.pandas_udf("array<long>")
-    def shingles_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text).view(np.int64) for text in texts], dtype=object)
+    @F.pandas_udf("shingles array<long>, regions array<long>, outline array<long>")
+    def placed(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            shingles = shingle_set(text)
+            least = least_shingles(shingles, math.prod(NARROW))
+            rows.append((shingles.view(np.int64), region_keys(least, *NARROW), outline(least)))
+        return pd.DataFrame(rows, columns=["shingles", "regions", "outline"])
 
     sketched = cut_lineage(docs.select("doc_id", sketch("text").alias("_s")).select("doc_id", "_s.*"))
-    members = region_members(sketched)
+    nodes = (
+        sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("set_digest")
+        .agg(F.min("doc_id").alias("node"), F.first("regions").alias("regions"))
+    )
+    accompanied = cut_lineage(shared_regions(nodes).select("node").distinct())
     sketched = cut_lineage(sketched.drop("regions"))
+    free_unused_files(spark)
     sets = cut_lineage(
         docs.select("doc_id", "text")
-        .join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-        .select("doc_id", shingles_of("text").alias("shingles"))
+        .join(accompanied.withColumnRenamed("node", "doc_id"), "doc_id")
+        .select("doc_id", placed("text").alias("_p"))
+        .select("doc_id", "_p.*")
         .dropDuplicates(["doc_id"])
     )
-    stars = connect(members, sets)
-    nodes = sketched.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
-    component = nodes.join(stars, nodes["node"] == stars["a"], "left").select(
+    free_unused_files(spark)
+    nodes = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("size"), "regions", "outline")
+    members = cut_lineage(shared_regions(nodes.select("node", "regions")).join(nodes.drop("regions"), "node"))
+    stars = connect(members, sets.select("doc_id", "shingles"))
+    first = sketched.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
+    component = first.join(stars, first["node"] == stars["a"], "left").select(
         "set_digest", F.coalesce("b", "node").alias("component_id")
     )
     return sketched.join(component, "set_digest", "left").select(
@@ -106,21 +139,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def region_members(sketched: DataFrame) -> DataFrame:
-    """``region``, ``node`` and ``size`` of all nodes that share a region with another one."""
-    nodes = (
-        sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("set_digest")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("regions").alias("regions"))
-    )
+def shared_regions(nodes: DataFrame) -> DataFrame:
+    """One row per node and ``region`` for the regions that hold several nodes."""
     # Shuffled once: counting the members and finding them again both read this exchange.
-    placed = nodes.select("node", "size", F.explode("regions").alias("region")).repartition("region")
-    shared = (
-        placed.groupBy("region")
-        .agg(F.min("node").alias("_a"), F.max("node").alias("_b"), F.min("size").alias("_size"))
-        .where("_a < _b AND _size > 0")
-    )
-    return cut_lineage(placed.join(shared.select("region"), "region"))
+    placed = nodes.withColumn("region", F.explode("regions")).drop("regions").repartition("region")
+    shared = placed.groupBy("region").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a < _b")
+    return placed.join(shared.select("region"), "region")
 
 
 def connect(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,7 +168,7 @@ def compare(
     the number of undecided pairs found, and whether nothing is left to do.
     """
     labelled = members.join(stars, members["node"] == stars["a"], "left").select(
-        "region", "node", "size", F.coalesce("b", "node").alias("component")
+        "region", "node", "size", "outline", F.coalesce("b", "node").alias("component")
     )
     parts = labelled.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
     open_regions = (
@@ -162,20 +186,19 @@ def compare(
         others = rest
     else:
         # The same order of nodes in all regions, so that regions of one group choose the same pivot.
-        order = F.struct(F.xxhash64("node", F.lit(attempt)), "node", "size", "component")
-        others = rest.groupBy("region").agg(F.min(order).alias("_p")).select("region", "_p.node", "_p.size", "_p.component")
+        order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("_order"), "node", "size", "outline", "component")
+        others = rest.groupBy("region").agg(F.min(order).alias("_p")).select("region", "_p.*")
     sizes_fit = f"100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)"
+    unlike = " + ".join(f"bit_count(p.outline[{i}] ^ q.outline[{i}])" for i in range(OUTLINE_LONGS))
+    can_link = f"p.component != q.component AND {sizes_fit} AND {unlike} <= {MOST_UNLIKE}"
     pairs = (
         rest.alias("p")
         .join(others.alias("q"), "region")
-        .where("p.component != q.component AND " + sizes_fit + (" AND p.node > q.node" if last else ""))
+        .where(can_link + (" AND p.node > q.node" if last else ""))
         .select(F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b"))
-        .groupBy("a", "b")
-        .count()
-        .where(F.col("count") >= COMMON_REGIONS)
-        .drop("count")
+        .distinct()
     )
-    return component_stars(stars.union(links(pairs, sets))), undecided, last
+    return component_stars(cut_lineage(stars.union(links(pairs, sets)))), undecided, last
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
