@@ -23,8 +23,8 @@ WIDE = (38, 4)
 # Narrow ones hold few documents that only have a passage in common.
 NARROW = (190, 10)
 # Outlines are bits that agree in half of the places where documents differ.  Similar documents
-# differ in about 51 of 512, and in more than this many with probability below 1e-6.
-OUTLINE_LONGS, MOST_UNLIKE = 8, 86
+# differ in about 154 of 1,536, and in more than this many with probability below 1e-6.
+OUTLINE_LONGS, MOST_UNLIKE = 24, 212
 # Pivots are tried while more pairs than this many times the documents are undecided.
 FEW_PAIRS = 2
 
