@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import ASSET, LIABILITY
 from ledgerflow.functions.money import convert, is_local, money, zero
-from ledgerflow.operators.lookup import account_version_on, latest_account_version, rate_calendar, with_rate
+from ledgerflow.operators.lookup import (
+    account_version_on,
+    latest_account_version,
+    rate_calendar,
+    rate_version_on,
+    with_rate,
+)
 from ledgerflow.functions.dates import month_starts
 from ledgerflow.operators.marts import posting_legs
 from ledgerflow.operators.sizing import broadcast_if_small
@@ -34,11 +40,12 @@ def double_entry_check(turnover: DataFrame, postings: DataFrame, start: date, en
     )
 
 
-def monthly_turnover_by_ledger(turnover: DataFrame, accounts: DataFrame) -> DataFrame:
+def monthly_turnover_by_ledger(turnover: DataFrame) -> DataFrame:
     """Monthly rouble turnover per ledger account (first five characters of the
-    number of the version valid that day) and rouble/foreign split."""
-    t = account_version_on(turnover, accounts, ["account_number", "currency_code"])
-    t = t.select(
+    number of the version valid that day) and rouble/foreign split.
+
+    ``turnover`` carries the version's ``account_number`` and ``currency_code``."""
+    t = turnover.select(
         F.trunc("on_date", "month").alias("month_start"),
         F.substring("account_number", 1, 5).alias("ledger_account"),
         F.coalesce(is_local(F.col("currency_code")), F.lit(False)).alias("local"),
@@ -51,6 +58,43 @@ def monthly_turnover_by_ledger(turnover: DataFrame, accounts: DataFrame) -> Data
     )
 
 
+def turnover_by_currency(turnover: DataFrame) -> DataFrame:
+    """Monthly native and rouble turnover per currency, with the lowest and highest rate applied.
+
+    ``turnover`` carries the ``currency_rk`` and ``rate`` it was priced with;
+    days without an account version form the group NULL."""
+    amounts = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
+    return turnover.groupBy(F.trunc("on_date", "month").alias("month_start"), "currency_rk").agg(
+        *[money(F.sum(a)).alias(a) for a in amounts],
+        money(F.min("rate")).alias("min_rate"),
+        money(F.max("rate")).alias("max_rate"),
+    )
+
+
+def posting_balance_check(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each posting with both sides in roubles at its day's rates, their
+    ``difference`` (a NULL side counts as zero), and whether it is ``balanced``.
+
+    Rates are looked up once per account and day and only those other than the
+    default of 1 are joined back, on account and day, which spreads a very hot
+    account over its days.
+    """
+    keys = posting_legs(postings).select("account_rk", "on_date").distinct()
+    priced = rate_version_on(account_version_on(keys, accounts, ["currency_rk"]), rates, ["account_rk", "on_date"])
+
+    def with_side(df: DataFrame, side: str) -> DataFrame:
+        of_side = priced.select(F.col("account_rk").alias(f"{side}_account_rk"), F.col("on_date").alias("oper_date"),
+                                F.col("rate").alias("_rate"))
+        rate = F.coalesce("_rate", F.lit(1).cast("decimal(14,8)"))
+        return df.join(of_side, [f"{side}_account_rk", "oper_date"], "left").withColumn(
+            f"{side}_amount_rub", convert(F.col(f"{side}_amount"), rate)).drop("_rate")
+
+    both = with_side(with_side(postings, "debet"), "credit")
+    gap = money(F.coalesce("debet_amount_rub", zero()) - F.coalesce("credit_amount_rub", zero()))
+    return both.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount",
+                       "credit_amount_rub", "debet_amount_rub", gap.alias("difference"), (gap == 0).alias("balanced"))
+
+
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: date,
                           end: date) -> DataFrame:
     """Monthly flows between debit and credit ledger accounts: postings and roubles.
@@ -269,12 +313,12 @@ def snapshot_reconciliation(snapshots: DataFrame, runs: DataFrame, start: date,
                     money(F.col("snapshot_balance") - F.col("computed_balance")).alias("difference"))
 
 
-def default_rate_turnover(turnover: DataFrame, accounts: DataFrame, rates: DataFrame, start: date,
-                          end: date) -> DataFrame:
+def default_rate_turnover(turnover: DataFrame, rates: DataFrame, start: date, end: date) -> DataFrame:
     """Foreign-currency turnover converted at the default rate of one because
-    no rate (or only a NULL rate) was in force that day."""
-    t = account_version_on(turnover, accounts, ["currency_rk", "currency_code"])
-    t = t.where(F.col("currency_code").isNotNull() & ~is_local(F.col("currency_code")))
+    no rate (or only a NULL rate) was in force that day.
+
+    ``turnover`` carries ``currency_rk`` and ``currency_code`` of the version valid that day."""
+    t = turnover.where(F.col("currency_code").isNotNull() & ~is_local(F.col("currency_code")))
     cal = broadcast_if_small(rate_calendar(rates, start, end)).select(
         F.col("currency_rk").alias("_c"), F.col("on_date").alias("_d"), F.col("reduced_cource").alias("_r"))
     j = t.join(cal, (t["currency_rk"] == cal["_c"]) & (t["on_date"] == cal["_d"]), "left").where(F.col("_r").isNull())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,25 @@ def run_log(events: DataFrame) -> DataFrame:
     )
 
 
+def load_gaps(runs: DataFrame, process: str, steps: Sequence[str], start: date, end: date) -> DataFrame:
+    """Per step, the days of ``[start, end]`` that no run loaded or whose last run did not succeed.
+
+    A run loads the day that its parameter ``on_date`` names.  The last run is
+    the one that started last.  ``last_success`` is the end of the latest
+    successful run, if there was one.
+    """
+    text = F.get_json_object("details", "$.on_date")
+    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    loads = runs.where((F.col("process_name") == process) & F.col("step_name").isin(*steps)).withColumn("on_date", day)
+    last = loads.where("on_date IS NOT NULL").groupBy("step_name", "on_date").agg(
+        F.max_by("status", F.struct("start_time", "log_id")).alias("last_status"),
+        F.max(F.when(F.col("status") == "SUCCESS", F.col("end_time"))).alias("last_success"),
+    )
+    days = runs.sparkSession.createDataFrame([(s,) for s in steps], "step_name string").select(
+        "step_name", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("on_date"))
+    return days.join(last, ["step_name", "on_date"], "left").where("last_status IS NULL OR last_status != 'SUCCESS'")
+
+
 def _seconds(runs: DataFrame):
     return (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1_000_000.0)
 

@@ -50,6 +50,34 @@ def account_version_on(
     return picked.drop("_start", "_end")
 
 
+def account_history(accounts: DataFrame) -> DataFrame:
+    """One history per account without overlaps.
+
+    One row per account and longest run of days (``valid_from`` to
+    ``valid_to``) on which a version is in force and its values stay the same.
+    Versions are compared only at the days on which one starts or has ended,
+    so open-ended versions cost no more than others.
+    """
+    real = accounts.where("data_actual_date <= data_actual_end_date")
+    turns = F.array("data_actual_date", F.date_add("data_actual_end_date", 1))
+    by_day = Window.partitionBy("account_rk").orderBy("valid_from")
+    spans = (
+        real.select("account_rk", F.explode(turns).alias("valid_from"))
+        .distinct()
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
+        .where("valid_to IS NOT NULL")
+    )
+    held = account_version_on(spans, real, [*ACCOUNT_COLUMNS, "data_actual_date"], "valid_from").where(
+        "data_actual_date IS NOT NULL")
+    values = F.struct(*ACCOUNT_COLUMNS)
+    goes_on = (F.date_add(F.lag("valid_to").over(by_day), 1) == F.col("valid_from")) & F.lag(values).over(
+        by_day).eqNullSafe(values)
+    runs = held.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_day))
+    return runs.groupBy("account_rk", "_run", *ACCOUNT_COLUMNS).agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
+    ).select("account_rk", "valid_from", "valid_to", *ACCOUNT_COLUMNS)
+
+
 def latest_account_version(accounts: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
     """Per account, the columns of its version with the latest start date."""
     order = F.struct("data_actual_date", "data_actual_end_date", *columns)
@@ -58,6 +86,19 @@ def latest_account_version(accounts: DataFrame, columns: Sequence[str] = ACCOUNT
     )
 
 
+def rate_version_on(keys: DataFrame, rates: DataFrame, by: Sequence[str], day: str = "on_date") -> DataFrame:
+    """The rows of ``keys`` (unique by ``by``, with ``currency_rk``) on whose
+    ``day`` an exchange rate is in force, plus that ``rate``; for any range of days.
+
+    The rate table does not grow with the postings; Spark broadcasts it by its size.
+    """
+    r = rates.select(F.col("currency_rk").alias("_cur"), F.col("data_actual_date").alias("_start"),
+                     F.col("data_actual_end_date").alias("_end"), F.col("reduced_cource").alias("rate"))
+    valid = (F.col("currency_rk") == F.col("_cur")) & valid_on(F.col(day), F.col("_start"), F.col("_end"))
+    picked = latest_per_key(keys.join(r, valid), by, ["_start", "rate"])
+    return picked.where("rate IS NOT NULL").drop("_cur", "_start", "_end")
+
+
 def rate_calendar(rates: DataFrame, start: date, end: date) -> DataFrame:
     """``(currency_rk, on_date, reduced_cource)`` for each day of ``[start, end]``
     on which a rate version of the currency is valid (NULL end is open).
@@ -84,18 +125,11 @@ def rate_calendar(rates: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def checked_rate_calendar(rates: DataFrame, start: date, end: date) -> DataFrame:
-    """The rate calendar of ``[start, end]``, marked for broadcast once its size is checked."""
-    return broadcast_if_small(rate_calendar(rates, start, end))
-
-
 def with_rate(df: DataFrame, rates: DataFrame, start: date, end: date,
-              currency: str = "currency_rk", day: str = "on_date", calendar: DataFrame | None = None) -> DataFrame:
+              currency: str = "currency_rk", day: str = "on_date") -> DataFrame:
     """``df`` plus ``rate``: the rate of ``currency`` valid on ``day``, 1 when there
-    is none or it is NULL.  Days outside ``[start, end]`` get no rate.  A
-    calendar from ``checked_rate_calendar`` may be passed in to reuse it."""
-    cal = calendar if calendar is not None else checked_rate_calendar(rates, start, end)
-    cal = cal.select(
+    is none or it is NULL.  Days outside ``[start, end]`` get no rate."""
+    cal = broadcast_if_small(rate_calendar(rates, start, end)).select(
         F.col("currency_rk").alias("_cur"), F.col("on_date").alias("_day"), F.col("reduced_cource").alias("_rate")
     )
     j = df.join(cal, (df[currency] == cal["_cur"]) & (df[day] == cal["_day"]), "left")

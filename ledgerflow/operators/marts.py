@@ -60,15 +60,22 @@ def native_turnover(postings: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def convert_turnover(native: DataFrame, accounts: DataFrame, rates: DataFrame, start: date, end: date,
-                     calendar: DataFrame | None = None) -> DataFrame:
-    """Add rouble columns to daily native sums.
+def convert_turnover(native: DataFrame, accounts: DataFrame, rates: DataFrame, start: date, end: date) -> DataFrame:
+    """Add rouble columns to daily native sums (see ``priced_turnover``)."""
+    return priced_turnover(native, accounts, rates, start, end).drop("currency_rk", "rate")
 
-    The rate is that of the currency of the account version valid on the day,
-    1 without a version, without a valid rate, or with a NULL rate.
+
+def priced_turnover(native: DataFrame, accounts: DataFrame, rates: DataFrame, start: date, end: date,
+                    columns: Sequence[str] = ()) -> DataFrame:
+    """Daily native sums with their rouble values, the ``rate`` applied, and
+    ``currency_rk`` and ``columns`` of the account version valid on the day.
+
+    The rate is that of the version's currency, 1 without a version, without a
+    valid rate, or with a NULL rate.  Reports that group turnover by account
+    attributes read them here instead of looking the version up again.
     """
-    with_ccy = account_version_on(native, accounts, ["currency_rk"])
-    r = with_rate(with_ccy, rates, start, end, calendar=calendar)
+    with_ccy = account_version_on(native, accounts, ["currency_rk", *columns])
+    r = with_rate(with_ccy, rates, start, end)
     return r.select(
         "on_date",
         "account_rk",
@@ -76,6 +83,9 @@ def convert_turnover(native: DataFrame, accounts: DataFrame, rates: DataFrame, s
         convert(F.col("credit_amount"), F.col("rate")).alias("credit_amount_rub"),
         "debet_amount",
         convert(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"),
+        "currency_rk",
+        "rate",
+        *columns,
     )
 
 

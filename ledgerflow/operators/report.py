@@ -17,6 +17,7 @@ from ledgerflow.operators.lookup import latest_per_key
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.schemas import MEASURES
 
+REPORT_KEY = ("from_date", "to_date", "chapter", "ledger_account", "characteristic")
 
 
 def chart_in_period(ledger: DataFrame, lo: date, hi: date) -> DataFrame:
@@ -151,6 +152,25 @@ def rollforward_check(report: DataFrame) -> DataFrame:
     )
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report rows that differ between two versions of the reports.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; ``X_change`` is measure
+    X after minus before, a missing row counting as zero.  Both versions are
+    summed with opposite signs, so NULL chapters match each other.
+    """
+    def side(report: DataFrame, is_after: bool) -> DataFrame:
+        return report.select(*REPORT_KEY, F.lit(is_after).alias("_after"),
+                             *[(F.col(m) if is_after else -F.col(m)).alias(m) for m in MEASURES])
+
+    changes = [f"{m}_change" for m in MEASURES]
+    sums = side(before, False).unionByName(side(after, True)).groupBy(*REPORT_KEY).agg(
+        F.when(F.min("_after"), "added").when(~F.max("_after"), "removed").otherwise("changed").alias("change"),
+        *[money(F.sum(m)).alias(c) for m, c in zip(MEASURES, changes)],
+    )
+    return sums.where("change != 'changed' OR " + " OR ".join(f"{c} != 0" for c in changes))
+
+
 def first_order_rollup(report: DataFrame, ledger: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
     """Form 101 rolled up to chapter and three-digit first-order account.
 

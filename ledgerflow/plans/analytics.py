@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import month_starts
 from ledgerflow.operators import analytics, approx, audit, report
-from ledgerflow.plans.marts import balances_of, close_year_into, runs_of, turnover_of
-from ledgerflow.plans.pipeline import YEAR_END, YEAR_START
+from ledgerflow.plans.marts import balances_of, close_year_into, priced_turnover_of, runs_of, turnover_of
+from ledgerflow.plans.pipeline import PROCESS, YEAR_END, YEAR_START
 from ledgerflow.sources.extracts import Extracts
 
 
@@ -28,7 +28,18 @@ def double_entry_check(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_turnover_by_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rouble turnover per ledger account, rouble and foreign accounts apart."""
     x = Extracts(spark, folder)
-    return analytics.monthly_turnover_by_ledger(turnover_of(x), x.accounts)
+    return analytics.monthly_turnover_by_ledger(priced_turnover_of(x, ["account_number", "currency_code"]))
+
+
+def turnover_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly native and rouble turnover per currency with the range of rates applied."""
+    return analytics.turnover_by_currency(priced_turnover_of(Extracts(spark, folder)))
+
+
+def posting_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """For each posting, whether its two sides agree in roubles."""
+    x = Extracts(spark, folder)
+    return analytics.posting_balance_check(x.postings, x.accounts, x.rates)
 
 
 def ledger_correspondence(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +105,7 @@ def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def default_rate_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign turnover converted at the default rate of one."""
     x = Extracts(spark, folder)
-    return analytics.default_rate_turnover(turnover_of(x), x.accounts, x.rates, YEAR_START, YEAR_END)
+    return analytics.default_rate_turnover(priced_turnover_of(x, ["currency_code"]), x.rates, YEAR_START, YEAR_END)
 
 
 def f101_first_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +135,13 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     return audit.run_log(Extracts(spark, folder).audit_events)
 
 
+def mart_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of the year whose turnover or balance slice has to be loaded, or loaded again."""
+    runs = audit.run_log(Extracts(spark, folder).audit_events)
+    steps = ["load_dm_account_turnover_f", "load_dm_account_balance_f"]
+    return audit.load_gaps(runs, PROCESS, steps, YEAR_START, YEAR_END)
+
+
 def step_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, outcomes, rows and durations per process and step."""
     return audit.step_stats(audit.run_log(Extracts(spark, folder).audit_events))

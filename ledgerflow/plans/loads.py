@@ -9,9 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import report_period
-from ledgerflow.operators import audit, conform
+from ledgerflow.operators import audit, conform, report
 from ledgerflow.plans.marts import close_year_into
-from ledgerflow.plans.pipeline import Close, StoredInputs
+from ledgerflow.plans.pipeline import REPORT, YEAR_END, YEAR_START, Close, StoredInputs
 from ledgerflow.session import new_work_folder
 from ledgerflow.sources import delimited
 from ledgerflow.sources.audit_log import AuditLog
@@ -126,13 +126,35 @@ def conform_all(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the next delivery of the account feed into the stored typed accounts."""
     w, log = _fresh(spark, "upsert-accounts")
-    x = Extracts(spark, folder)
+    return merge_accounts(w, log, Extracts(spark, folder))
+
+
+def merge_accounts(w: Warehouse, log: AuditLog, x: Extracts) -> DataFrame:
+    """Store the typed accounts, then the next delivery over them; returns the stored accounts."""
     conform_table(w, log, x.raw("md_account_d"), "md_account_d")
     log.audited("raw_to_ds", "load_ds_md_account_d",
                 lambda: w.upsert(x.account_delta, "ds.md_account_d"), {"delivery": "md_account_d_delta"})
     return w.read("ds.md_account_d")
 
 
+def restate_year(spark: SparkSession, folder: str, start: date = YEAR_START, end: date = YEAR_END) -> DataFrame:
+    """Close the year, apply the next account delivery, and build marts and reports again.
+
+    The reports as first submitted are kept as the report copy.  Returns the
+    report rows that changed.
+    """
+    c = close_year_into(spark, folder, "restate-year", start, end)
+    c.w.create_like("dm.dm_f101_round_f_v2", REPORT)
+    c.w.replace(c.stored_report(), "dm.dm_f101_round_f_v2")
+    corrected = Extracts(spark, folder)
+    corrected.accounts = merge_accounts(c.w, c.audit, corrected)
+    again = Close(corrected, c.w)
+    again.turnover(start, end)
+    again.balances(start, end)
+    again.reports_by_month(start, end)
+    return report.report_changes(c.w.read("dm.dm_f101_round_f_v2"), again.stored_report())
+
+
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Declare every table of the warehouse, then show that declaring them again
     leaves loaded tables and their rows untouched.

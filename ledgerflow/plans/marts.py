@@ -6,6 +6,7 @@ into a new warehouse under the shared folder and return the stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,12 @@ def turnover_of(x: Extracts, start: date = YEAR_START, end: date = YEAR_END) ->
     return marts.account_turnover(x.postings, x.accounts, x.rates, start, end)
 
 
+def priced_turnover_of(x: Extracts, columns: Sequence[str] = ()) -> DataFrame:
+    """The year's turnover with the rate applied and ``columns`` of the account version of the day."""
+    native = marts.native_turnover(x.postings, YEAR_START, YEAR_END)
+    return marts.priced_turnover(native, x.accounts, x.rates, YEAR_START, YEAR_END, columns)
+
+
 def opening_of(x: Extracts, on_date: date = OPENING_DAY) -> DataFrame:
     return marts.opening_balance(x.snapshots, x.rates, on_date)
 
@@ -143,6 +150,16 @@ def f101(spark: SparkSession, folder: str, on_date: date = date(2018, 2, 1)) ->
     return c.stored_report([(lo, hi)])
 
 
+def f101_as_of(spark: SparkSession, folder: str, start: date = YEAR_START, end: date = YEAR_END) -> DataFrame:
+    """Form 101 for every month from balances that exist only on days with a valid
+    account version, so that renumbered or closed accounts report what they held."""
+    x = Extracts(spark, folder)
+    opening, turnover = opening_of(x, start - timedelta(days=1)), turnover_of(x, start, end)
+    balances = marts.account_balance_as_of(x.accounts, opening, turnover, start, end)
+    on_dates = [*month_starts(start, end)[1:], end + timedelta(days=1)]
+    return report.f101_reports(x.accounts, x.ledger, opening.unionByName(balances), turnover, on_dates)
+
+
 def close_period(spark: SparkSession, folder: str, start: date = YEAR_START,
                  end: date = date(2018, 1, 31)) -> DataFrame:
     """Close one period: opening, turnover, balances and report, each written to its mart."""
@@ -231,6 +248,11 @@ def account_on_date(spark: SparkSession, folder: str, start: date = YEAR_START,
     return v.select("account_rk", "on_date", "account_number", "char_type", "currency_rk", "currency_code")
 
 
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Account versions as one history per account without overlaps."""
+    return lookup.account_history(Extracts(spark, folder).accounts)
+
+
 def ledger_lookup(spark: SparkSession, folder: str, start: date = YEAR_START, end: date = YEAR_END) -> DataFrame:
     """Per month, each five-character account-number prefix in use with its chart chapter and name."""
     x = Extracts(spark, folder)

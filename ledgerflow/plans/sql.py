@@ -86,7 +86,7 @@ SELECT on_date, account_rk, balance_out, balance_out_rub FROM balances
 DAILY_BALANCES_2018 = balances_between(date(2018, 1, 1), date(2018, 12, 31))
 DAILY_BALANCES_JANUARY_2018 = balances_between(date(2018, 1, 1), date(2018, 1, 31))
 
-DAILY_BALANCES_AS_OF_2018 = HEAD + """,
+AS_OF_BALANCES = """,
 all_days AS (""" + _day_range(date(2018, 1, 1), date(2018, 12, 31)) + """),
 grid AS (
     SELECT a.account_rk, d.on_date, arg_max(a.char_type, a.data_actual_date) AS ct
@@ -106,12 +106,15 @@ run AS (
            sum(m) OVER w AS cm, sum(mr) OVER w AS cmr,
            count(*) FILTER (WHERE m IS NULL) OVER w AS broken
     FROM mv WINDOW w AS (PARTITION BY account_rk ORDER BY on_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
+),
+balances AS (
 SELECT r.on_date, r.account_rk,
        CASE WHEN r.broken = 0 THEN CAST(coalesce(s.balance_out, 0) + r.cm AS DECIMAL(23,8)) END AS balance_out,
        CASE WHEN r.broken = 0 THEN CAST(coalesce(s.balance_out_rub, 0) + r.cmr AS DECIMAL(23,8)) END AS balance_out_rub
 FROM run r LEFT JOIN opening s ON s.account_rk = r.account_rk
-"""
+)"""
+
+DAILY_BALANCES_AS_OF_2018 = HEAD + AS_OF_BALANCES + "\nSELECT * FROM balances"
 
 PERIOD_TURNOVER_Q2_2018 = TYPED_INPUTS + TURNOVER_2018 + """
 SELECT account_rk, CAST(sum(debet_amount_rub) AS DECIMAL(23,8)) AS debet_sum_rub,
@@ -209,6 +212,49 @@ def f101_reports(on_dates: list[date]) -> str:
 
 FORM_101_JANUARY_2018 = f101_reports([date(2018, 2, 1)])
 FORM_101_MONTHS_2018 = f101_reports([add_months(date(2018, 2, 1), i) for i in range(12)])
+FORM_101_OF_VALID_DAYS_2018 = HEAD + AS_OF_BALANCES + "\n" + "\nUNION ALL\n".join(
+    _f101_block(add_months(date(2018, 2, 1), i)) for i in range(12))
+
+TURNOVER_BY_CURRENCY_2018 = TYPED_INPUTS + TURNOVER_2018 + """
+SELECT CAST(date_trunc('month', c.on_date) AS DATE) AS month_start, c.currency_rk,
+       CAST(sum(t.credit_amount) AS DECIMAL(23,8)) AS credit_amount,
+       CAST(sum(t.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub,
+       CAST(sum(t.debet_amount) AS DECIMAL(23,8)) AS debet_amount,
+       CAST(sum(t.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub,
+       min(p.rate) AS min_rate, max(p.rate) AS max_rate
+FROM currency_days c JOIN priced p USING (on_date, account_rk) JOIN turnover t USING (on_date, account_rk)
+GROUP BY ALL
+"""
+
+# Every posting numbered; per side, the versions of account and rate that started last.
+POSTINGS_IN_ROUBLES = TYPED_INPUTS + """,
+numbered AS (SELECT *, row_number() OVER () AS n FROM p),
+legs AS (
+    SELECT n, 'd' AS side, oper_date, debet_account_rk AS account_rk, debet_amount AS amount FROM numbered
+    UNION ALL SELECT n, 'c', oper_date, credit_account_rk, credit_amount FROM numbered
+),
+leg_currency AS (
+    SELECT n, side, oper_date, amount,
+           (max(struct_pack(since := a.data_actual_date, currency := a.currency_rk))).currency AS currency_rk
+    FROM legs l LEFT JOIN acc a
+         ON a.account_rk = l.account_rk AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+    GROUP BY ALL
+),
+leg_roubles AS (
+    SELECT n, side, CAST(amount * CAST(coalesce(
+               (max(struct_pack(since := r.data_actual_date, rate := r.reduced_cource))).rate, 1) AS DECIMAL(14,8))
+               AS DECIMAL(23,8)) AS roubles
+    FROM leg_currency l LEFT JOIN rt r
+         ON r.currency_rk = l.currency_rk AND l.oper_date BETWEEN r.data_actual_date
+            AND coalesce(r.data_actual_end_date, DATE '9999-12-31')
+    GROUP BY n, side, amount
+)
+SELECT p.oper_date, p.credit_account_rk, p.debet_account_rk, p.credit_amount, p.debet_amount,
+       c.roubles AS credit_amount_rub, d.roubles AS debet_amount_rub,
+       coalesce(d.roubles, 0) - coalesce(c.roubles, 0) AS difference,
+       coalesce(d.roubles, 0) = coalesce(c.roubles, 0) AS balanced
+FROM numbered p JOIN leg_roubles d ON d.n = p.n AND d.side = 'd' JOIN leg_roubles c ON c.n = p.n AND c.side = 'c'
+"""
 
 
 TYPED_POSTINGS = TYPED_INPUTS + "\nSELECT * FROM p"

@@ -16,6 +16,9 @@ CASES = {
     "account_balance_resume": (marts.account_balance_resume, sql.DAILY_BALANCES_2018),
     "account_balance_as_of": (marts.account_balance_as_of, sql.DAILY_BALANCES_AS_OF_2018),
     "balance_day_loop": (marts.balance_day_loop, sql.DAILY_BALANCES_JANUARY_2018),
+    "f101_as_of": (marts.f101_as_of, sql.FORM_101_OF_VALID_DAYS_2018),
+    "turnover_by_currency": (analytics.turnover_by_currency, sql.TURNOVER_BY_CURRENCY_2018),
+    "posting_balance_check": (analytics.posting_balance_check, sql.POSTINGS_IN_ROUBLES),
     "f101": (marts.f101, sql.FORM_101_JANUARY_2018),
     "close_period": (marts.close_period, sql.FORM_101_JANUARY_2018),
     "close_period_rerun": (marts.close_period_rerun, sql.FORM_101_JANUARY_2018),
