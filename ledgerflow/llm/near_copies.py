@@ -25,6 +25,8 @@ NARROW = (190, 10)
 # Outlines are bits that agree in half of the places where documents differ.  Similar documents
 # differ in about 154 of 1,536, and in more than this many with probability below 1e-6.
 OUTLINE_LONGS, MOST_UNLIKE = 24, 212
+# Ids pass a filter of one bit each out of this many: 4 MB, whatever the number of ids.
+FILTER_BITS = 2**25
 # Pivots are tried while more pairs than this many times the documents are undecided.
 FEW_PAIRS = 2
 
@@ -120,7 +122,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sketched = cut_lineage(sketched.drop("regions"))
     free_unused_files(spark)
     sets = cut_lineage(
-        docs.select("doc_id", "text")
+        likely_among(docs.select("doc_id", "text"), accompanied.select(F.col("node").alias("doc_id")))
         .join(accompanied.withColumnRenamed("node", "doc_id"), "doc_id")
         .select("doc_id", placed("text").alias("_p"))
         .select("doc_id", "_p.*")
@@ -139,6 +141,22 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few others.
+
+    A join after this filter moves only their texts.  The filter's size is
+    fixed: the more ids there are, the more other rows pass.
+    """
+    bit = (F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1).alias("_bit")
+    bucket, place = F.bitmap_bucket_number("_bit").alias("_bucket"), F.bitmap_bit_position("_bit")
+    marks = ids.select(bit).select("_bit", bucket).repartition("_bucket")
+    filters = marks.groupBy("_bucket").agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))
+    passes = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+    marked = docs.select("*", bit).select("*", bucket)
+    return marked.join(F.broadcast(filters), "_bucket").where(passes).select(docs.columns)
+
+
 def shared_regions(nodes: DataFrame) -> DataFrame:
     """One row per node and ``region`` for the regions that hold several nodes."""
     # Shuffled once: counting the members and finding them again both read this exchange.
