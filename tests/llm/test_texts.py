@@ -121,6 +121,28 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert [found[10 + i]["text"] for i in range(5)] == [f"Story {i} first Story {i} second" for i in range(5)]
 
 
+def texts_of(spark, rows: list[tuple]) -> dict[int, str]:
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()}
+
+
+def test_templates_are_counted_over_all_pages_of_a_layout(spark):
+    layouts = [
+        "<div class=a><div>Menu A</div><div><h2>{0}</h2><p>Story {1}</div></div>",
+        "<section class=b><div>Menu B</div><p>Story {1}</section>",
+        "<div class=c><p>Menu C</p><div><p>Story {1}</div></div>",
+    ]
+    rows = [
+        (i, f"https://l.example/{i}", layouts[i % 3].format("Shared" if i % 2 else f"Own {i}", i)) for i in range(30)
+    ]
+    rows += [(100 + i, f"https://l.example/copy{i}", rows[0][2]) for i in range(40)]
+    found = texts_of(spark, rows)
+    for i in range(30):
+        heading = ("Shared " if i % 2 else f"Own {i} ") if i % 3 == 0 else ""
+        assert found[i] == f"{heading}Story {i}"
+    assert all(found[100 + i] == found[0] for i in range(40))
+
+
 def test_search_equals_sorting_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 9))
