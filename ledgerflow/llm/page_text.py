@@ -59,6 +59,8 @@ def number(text: str) -> int:
 
 def aside_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
     """The words in an element's names that hint at something beside the article."""
+    if tag in NEVER_ASIDE:
+        return []
     # The id of a section is the target of links to a part of the text.
     names = ("class", "role") if tag == "section" else ("class", "id", "role")
     found: set[str] = set()
@@ -219,7 +221,7 @@ def main_text(stored: str, n_pages: int | None, template: set[int]) -> str:
     marked, hints, pieces = json.loads(stored)
     beside = [False]
     for key, outer in hints[1:]:
-        beside.append(beside[outer] or True)
+        beside.append(beside[outer] or (key != 0 and (n_pages is None or key in template)))
     whole = [(key, text) for key, hint, text in pieces if not beside[hint]]
     text = squeeze([text for key, text in whole if key not in template])
     if marked:

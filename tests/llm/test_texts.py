@@ -126,6 +126,20 @@ def texts_of(spark, rows: list[tuple]) -> dict[int, str]:
     return {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()}
 
 
+def test_names_alone_never_remove_an_article(spark):
+    rows = [
+        (1, None, '<body class="has-sidebar"><article class="post no-comments"><h1>One</h1><p>Two</article>'),
+        (2, None, '<main><h2 id="related-work">Related work</h2><section id="search"><p>Search trees</section></main>'),
+        (3, None, '<div class="widget page"><h1>One</h1><p>Two</div>'),
+        *((10 + i, f"https://n.example/{i}", f"<main><p>Text {i}<div class=comments>Reader {i}</div></main>") for i in range(5)),
+        (20, "https://n.example/20", "<main><p>Text 20<div class=search>Trees</div></main>"),
+    ]
+    found = texts_of(spark, rows)
+    assert (found[1], found[2], found[3]) == ("One Two", "Related work Search trees", "One Two")
+    assert [found[10 + i] for i in range(5)] == [f"Text {i}" for i in range(5)]
+    assert found[20] == "Text 20 Trees"
+
+
 def test_templates_are_counted_over_all_pages_of_a_layout(spark):
     layouts = [
         "<div class=a><div>Menu A</div><div><h2>{0}</h2><p>Story {1}</div></div>",
