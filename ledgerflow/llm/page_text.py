@@ -226,7 +226,8 @@ def main_text(stored: str, n_pages: int | None, template: set[int]) -> str:
     text = squeeze([text for key, text in whole if key not in template])
     if marked:
         everything = squeeze([text for _, text in whole])
-        return everything
+        if not text or (n_pages == 2 and 2 * len(text) < len(everything)):
+            return everything
     return text
 
 

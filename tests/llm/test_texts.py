@@ -157,6 +157,12 @@ def test_templates_are_counted_over_all_pages_of_a_layout(spark):
     assert all(found[100 + i] == found[0] for i in range(40))
 
 
+def test_template_inside_a_marked_article_goes(spark):
+    page = "<main><div class=x1>Send this to a friend</div><h1>Title {0}</h1><p>Story {0}<p>All rights kept</main>"
+    found = texts_of(spark, [(i, f"https://m.example/{i}", page.format(i)) for i in range(6)])
+    assert found == {i: f"Title {i} Story {i}" for i in range(6)}
+
+
 def test_search_equals_sorting_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 9))
