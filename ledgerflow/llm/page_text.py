@@ -30,8 +30,6 @@ ITEMS = frozenset("li dt dd caption thead tbody tfoot tr td th option".split())
 # Elements that tell one layout of a host from another, with their classes, down to this many levels.
 LAYOUT = frozenset("article aside div footer form header main nav section table".split())
 LAYOUT_LEVELS = 5
-# Elements nested deeper than this add their text to the one that holds them.
-DEPTH = 60
 # Words in class, id or role that hint at menus, notices, adverts, reader comments and the like.
 ASIDE_WORDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer
@@ -113,7 +111,7 @@ class PageReader(HTMLParser):
             self.end_open(ENDS_ITSELF[tag])
         if tag not in INLINE:
             self.apart = True
-        if tag in VOID or len(self.open) >= DEPTH:
+        if tag in VOID:
             return
         outer, attributes = self.open[-1], dict(pairs)
         element = Element(tag, outer)

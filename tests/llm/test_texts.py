@@ -163,6 +163,12 @@ def test_template_inside_a_marked_article_goes(spark):
     assert found == {i: f"Title {i} Story {i}" for i in range(6)}
 
 
+def test_deeply_nested_elements_close_only_themselves(spark):
+    deep = "<div>" * 75 + "<script>code()</script><nav>Menu</nav>in" + "</div>" * 75
+    found = texts_of(spark, [(1, None, f"<div><article><p>Before{deep}<p>After</article></div>")])
+    assert found[1] == "Before in After"
+
+
 def test_search_equals_sorting_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 9))
