@@ -24,10 +24,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS_KEY = 6, 20
 
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[^-]++|-(?!----))++)-----END \1-----")
+# Header lines may stand before the base64 of an armoured key; a line that starts with a space goes on.
+HEADERS = re.compile(r"\s*((?:[A-Za-z][A-Za-z0-9-]*:[^\n]*\n(?:[ \t]+[^\s][^\n]*\n)*)+)")
+CIPHER = re.compile(r"^DEK-Info:\s*([A-Za-z0-9-]+),\s*((?:[0-9A-Fa-f]{2})+)\s*$", re.M)
+OPENSSH = b"openssh-key-v1\0"
 # DER starts with the byte 0x30, so its base64 starts with M and its hex with 30.
 ENCODED = (
-    re.compile(r"M(?<![A-Za-z0-9+/=]M)[A-P][A-Za-z0-9+/]{38,}={0,2}"),
+    re.compile(r"M(?<![A-Za-z0-9+/]M)[A-P][A-Za-z0-9+/]{38,}={0,2}"),
     re.compile(r"30(?<![0-9A-Fa-f]30)[0-9A-Fa-f]{62,}"),
 )
 # An assignment needs one of these; most texts have none and are not searched further.
@@ -75,6 +79,49 @@ def is_key(der: bytes | None) -> bool:
     return bool(inner) and len(inner) >= 2 and inner[0][0] in (0x02, 0x30)
 
 
+def is_openssh_key(data: bytes) -> bool:
+    """Whether ``data`` is an openssh-key-v1 file: all nested lengths fit, and each public key names its type."""
+    at = len(OPENSSH)
+
+    def field() -> bytes:
+        nonlocal at
+        size = int.from_bytes(data[at : at + 4], "big")
+        start, at = at + 4, at + 4 + size
+        if at > len(data):
+            raise ValueError("a field ends after the data")
+        return data[start:at]
+
+    try:
+        cipher, _, _ = field(), field(), field()
+        n_keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+        if not data.startswith(OPENSSH) or not cipher or not 1 <= n_keys <= len(data):
+            return False
+        for _ in range(n_keys):
+            public = field()
+            if not 0 < int.from_bytes(public[:4], "big") <= len(public) - 4:
+                return False
+        private = field()
+    except ValueError:
+        return False
+    # Some ciphers add a tag of 16 bytes; an open key starts with the same number twice.
+    return len(data) - at in (0, 16) and len(private) >= 8 and (cipher != b"none" or private[:4] == private[4:8])
+
+
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END lines is a key; line ends may be written as ``\\n``."""
+    body = body.replace("\\r", "").replace("\\n", "\n").replace("\r\n", "\n")
+    headers = HEADERS.match(body)
+    data = decoded(re.sub(r"\s+", "", body[headers.end() :] if headers else body))
+    if not data:
+        return False
+    cipher = CIPHER.search(headers[1]) if headers else None
+    if cipher:
+        # Encrypted bytes have no structure but their length: whole blocks, each as long as the start value.
+        block = len(cipher[2]) // 2 if cipher[1].endswith("CBC") else 1
+        return len(data) >= 16 and len(data) % block == 0
+    return is_key(data) or is_openssh_key(data)
+
+
 def is_signed_token(candidate: str) -> bool:
     """Whether the first part decodes to a JSON header naming an algorithm and the second to an object."""
     try:
@@ -105,7 +152,7 @@ def confirmed_spans(text: str) -> Iterator[tuple[int, int, int]]:
                 yield match.start(), 3, match.end()
     if "-----BEGIN " in text:
         for match in ARMOURED.finditer(text):
-            if is_key(decoded(re.sub(r"\s+", "", match[2]))):
+            if is_armoured_key(match[2]):
                 yield match.start(), 4, match.end()
     for pattern in ENCODED:
         for match in pattern.finditer(text):

@@ -98,6 +98,29 @@ def test_secrets_by_pattern_and_by_structure(documents):
     assert found[6]["spans"] == "" and found[6]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_private_keys_as_they_are_stored(documents):
+    # All keys here are made up for the test.
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    public = field(b"ssh-ed25519") + field(bytes(32))
+    private = b"\1\2\3\4" * 2 + public + bytes(80)
+    openssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(public) + field(private)
+    der = base64.b64encode(bytes([0x30, 0x3C, 0x02, 0x01, 0x00, 0x04, 0x37]) + bytes(range(0x37))).decode()
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0A" * 16 + "\n\n"
+    armoured = lambda kind, body: f"-----BEGIN {kind}PRIVATE KEY-----\n{body}\n-----END {kind}PRIVATE KEY-----"
+    texts = [
+        f"PRIVATE_KEY={der}",
+        armoured("OPENSSH ", base64.encodebytes(openssh).decode()),
+        armoured("RSA ", headers + base64.encodebytes(bytes(range(160))).decode()),
+        armoured("", der).replace("\n", "\\n"),
+        armoured("OPENSSH ", base64.encodebytes(openssh[:-1]).decode()),
+        armoured("RSA ", headers + base64.encodebytes(bytes(range(159))).decode()),
+    ]
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.find_secrets(documents(list(enumerate(texts)))).collect()}
+    assert found[0] == f"encoded_key:12:{len(texts[0])}"
+    assert [found[i].split(",")[0] for i in (1, 2, 3)] == [f"private_key:0:{len(texts[i])}" for i in (1, 2, 3)]
+    assert "private_key" not in found[4] + found[5]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav>Menu</nav>
 <article><h1>News &amp; more</h1><p>One  <b>bo</b>ld<p>Two<br>lines<aside>Ad</aside><div class="comments">Reader</div></article>
 <footer>Foot</footer></body>"""
