@@ -67,9 +67,18 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that :func:`mark_copies` drops, all columns unchanged."""
-    dropped = mark_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row per text, the one with the largest identifier; all columns unchanged.
+
+    Texts are equal as in :func:`mark_copies`.  Rows are chosen as a whole, not
+    by identifier: identifiers may be NULL or repeated with other texts.
+    """
+    text = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
+    return (
+        docs.select(F.sha2(text, 256).alias("digest"), F.struct("doc_id").alias("order"), F.struct(*docs.columns).alias("row"))
+        .groupBy("digest")
+        .agg(F.max_by("row", "order").alias("row"))
+        .select("row.*")
+    )
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

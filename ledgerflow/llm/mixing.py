@@ -55,7 +55,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoch
     )
 
 
-def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[int] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+def plan_mix(
+    docs: DataFrame,
+    seed: int = 0,
+    weights: Sequence[int] = WEIGHTS,
+    max_epochs: int = MAX_EPOCHS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """How often each document enters the mix.
 
     Each document gets a random key hashed from its identifier and ``seed``.
@@ -69,7 +75,7 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[int] = WEIGHTS, m
     Rows with NULL source form a source of their own; NULL text has no words.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words,
-    repeats counted) and ``copies``.
+    repeats counted) and ``copies``, then the columns of ``docs`` named in ``keep``.
     """
     sized = cut_lineage(
         docs.select(
@@ -77,6 +83,7 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[int] = WEIGHTS, m
             "source",
             word_count(F.col("text")).alias("size"),
             F.xxhash64("doc_id", F.lit(seed)).alias("_key"),
+            *keep,
         )
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
@@ -110,16 +117,30 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[int] = WEIGHTS, m
             "target",
             (F.col("size") * F.col("_epochs") + F.col("_part")).alias("taken"),
             (F.col("_epochs") + (2 * F.col("_part") > F.col("size")).cast("int")).cast("int").alias("copies"),
+            *keep,
         )
     )
 
 
 def apply_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document as often as :func:`plan_mix` says, columns unchanged."""
-    copies = plan_mix(docs, seed).where(F.col("copies") > 0).select("doc_id", "copies")
+    """The mixed corpus: each document as often as :func:`plan_mix` says, columns unchanged.
+
+    Rows find their plan by identifier, source and text together; rows equal in
+    all three take their plans in turn.  Identifiers may be NULL or repeated.
+    """
+    match = F.xxhash64("doc_id", "source", "text").alias("_match")
+    plans = (
+        plan_mix(docs.select("doc_id", "source", "text", match), seed, keep=["_match"])
+        .groupBy("_match")
+        .agg(F.collect_list("copies").alias("plans"))
+    )
+    turn = F.row_number().over(Window.partitionBy("_match").orderBy("_match"))
     return (
-        docs.select("doc_id", F.struct(*docs.columns).alias("row"))
-        .join(copies, "doc_id")
+        docs.select(match, F.struct(*docs.columns).alias("row"))
+        .withColumn("turn", turn)
+        .join(plans, "_match")
+        .select("row", F.element_at("plans", F.col("turn")).alias("copies"))
+        .where("copies > 0")
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select("row.*")
     )

@@ -220,9 +220,19 @@ def compare(
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; columns unchanged."""
-    dropped = near_copy_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group, the one with the smallest id; columns unchanged.
+
+    Documents are told apart by id and text together, so ids may be NULL, which
+    comes last, or repeated.  Rows with the same id and text stay or go together.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_copy_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    ids = docs.select(key.alias("key"), "doc_id").distinct()
+    members = cut_lineage(groups.distinct().join(ids, "key"))
+    kept = members.groupBy("component_id").agg(F.min(order)["key"].alias("kept"))
+    dropped = members.join(kept, "component_id").where("key != kept").select(F.col("key").alias("_key"))
+    return docs.join(dropped, key == F.col("_key"), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

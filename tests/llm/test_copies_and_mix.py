@@ -136,6 +136,23 @@ def test_mix_meets_its_targets(documents):
     assert Counter(r["doc_id"] for r in mixed.collect()) == Counter({d: r["copies"] for d, r in plan.items() if r["copies"]})
 
 
+def test_null_and_repeated_ids_keep_their_texts(documents):
+    words = [" ".join(f"{letter}{n}" for n in range(40)) for letter in "abcdefgh"]
+    rows = [(None, words[0]), (None, words[1]), (None, words[1].upper()), (5, words[2]), (5, words[3]), (5, words[3])]
+    rows += [(9, words[2]), (5, words[4]), (3, words[4] + " more"), (None, words[5]), (None, words[5] + " more")]
+    unique = exact_copies.drop_copies(documents(rows))
+    assert unique.columns == documents(rows).columns
+    found = Counter((r["doc_id"], r["text"].lower()) for r in unique.collect())
+    assert found == Counter({*rows} - {(5, words[2]), (None, words[1].upper())})
+    apart = near_copies.drop_near_copies(unique)
+    assert apart.columns == unique.columns
+    left = Counter((r["doc_id"], r["text"].lower().removesuffix(" more")) for r in apart.collect())
+    assert left == Counter([(None, words[0]), (None, words[1]), (9, words[2]), (5, words[3]), (3, words[4]), (None, words[5])])
+    for docs in (apart, documents(rows)):
+        copies = Counter(r["copies"] for r in mixing.plan_mix(docs).collect())
+        assert mixing.apply_mix(docs).count() == sum(n * times for n, times in copies.items()) == docs.count()
+
+
 @pytest.mark.parametrize(
     "job", [exact_copies.mark_copies, near_copies.near_copy_groups, repeats.remove_repeats, mixing.plan_mix]
 )
