@@ -13,8 +13,13 @@ from ledgerflow.session import new_work_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: NULL texts and texts without letters go."""
+    """Documents whose language can be told: NULL texts and texts without letters go.
+
+    Without any labelled text no language can be learned, and all texts with letters stay.
+    """
     model = language_id.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(model.predict(F.col("text"))["lang_pred"] != language_id.UNKNOWN)
 
 
