@@ -8,11 +8,12 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as digest
 
@@ -29,8 +30,10 @@ LATIN_PRE_TOKEN = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+"
 )
 NOT_LATIN = re.compile(rf"[^\x00-\x1B\x20-\x7E{LATIN}]")
-# Encoded pre-tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+# A Python worker remembers so many encoded pre-tokens of up to so many characters, about 20 MB, then starts afresh.
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 32
+# Rows encoded at a time, so that the ids of few texts are held beside the texts.
+ROWS = 200
 
 
 class TokenTable:
@@ -147,12 +150,14 @@ class PreTokens(dict):
         self.rank_of = dict(zip(table.tokens, table.ids))
 
     def __missing__(self, match: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
         token = match.encode("utf-8", "surrogatepass")
         known = self.table.get(token)
         ids = merge(token, self.rank_of) if known is None else [known]
-        encoded = self[match] = array("I", ids).tobytes()
+        encoded = array("I", ids).tobytes()
+        if len(match) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[match] = encoded
         return encoded
 
 
@@ -175,38 +180,63 @@ def process_state(bpe: ByteBpe) -> ProcessState:
     return _STATE[0]
 
 
-def encode_column(text: Column, bpe: ByteBpe) -> Column:
-    """``array<int>`` of token ids; NULL and empty texts give an empty array."""
+def id_lists(ids: list[np.ndarray]) -> pa.Array:
+    """Token ids of several texts as one column."""
+    ends = np.cumsum([0, *map(len, ids)])
+    values = np.concatenate([*ids, np.zeros(0, "<u4")]).view("<i4")
+    return pa.LargeListArray.from_arrays(ends, values).cast(pa.list_(pa.int32()))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([bpe.encode(text or "").view("<i4") for text in texts], dtype=object)
 
-    return encode(text)
+def encode_texts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """``doc_id``, ``source`` and ``ids`` of every whole text; NULL and empty texts have no ids."""
+    share_code(docs.sparkSession)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                ids = [bpe.encode(text.as_py() or "") for text in rows["text"]]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "source": rows["source"], "ids": id_lists(ids)})
 
-def decode_column(ids: Column, bpe: ByteBpe) -> Column:
-    """The bytes of an array of token ids; NULL gives no bytes."""
+    rows = docs.select("doc_id", "source", "text")
+    types = {field.name: field.dataType.simpleString() for field in rows.schema}
+    return rows.mapInArrow(encode, f"doc_id {types['doc_id']}, source {types['source']}, ids array<int>")
 
-    @F.pandas_udf("binary")
-    def decode(lists: pd.Series) -> pd.Series:
-        return pd.Series([b"" if ids is None else bpe.decode(ids) for ids in lists], dtype=object)
 
-    return decode(ids)
+def decode_texts(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """``doc_id`` and ``bytes`` of every row of ``ids``; NULL gives no bytes."""
+    share_code(encoded.sparkSession)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                texts = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in rows["ids"]]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "bytes": pa.array(texts, pa.binary())})
 
-def digest_column(ids: Column, bpe: ByteBpe) -> Column:
-    """Count and digest of ids (little-endian unsigned 32-bit) and digest of what they decode to."""
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, bytes binary")
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(lists: pd.Series) -> pd.DataFrame:
-        rows = [
-            (len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
-            for ids in lists
-        ]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return digests(ids)
+def encode_digests(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """Encode and decode every text: the number of tokens, a digest of the ids (as little-endian
+    unsigned 32-bit integers) and one of the decoded bytes."""
+    share_code(docs.sparkSession)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {"doc_id": batch["doc_id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
+            for text in batch["text"]:
+                ids = bpe.encode(text.as_py() or "")
+                columns["n_tokens"].append(len(ids))
+                columns["ids_sha256"].append(hashlib.sha256(ids).hexdigest())
+                columns["decoded_sha256"].append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+            if batch.num_rows:
+                yield pa.record_batch(columns)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(digests, schema)
 
 
 def default_bpe(folder: str | None = None) -> ByteBpe:
@@ -214,19 +244,6 @@ def default_bpe(folder: str | None = None) -> ByteBpe:
     return ByteBpe.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """``doc_id``, ``source`` and ``ids`` of every whole text."""
-    share_code(docs.sparkSession)
-    return docs.select("doc_id", "source", encode_column(F.col("text"), bpe).alias("ids"))
-
-
-def encode_digests(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Per document the number of tokens and digests of its ids and of the decoded bytes."""
-    share_code(docs.sparkSession)
-    encoded = digest_column(encode_column(F.col("text"), bpe), bpe)
-    return docs.select("doc_id", encoded.alias("_e")).select("doc_id", "_e.*")
-
-
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text of ``documents``."""
     return encode_digests(read_table(spark, folder, "documents"), default_bpe())

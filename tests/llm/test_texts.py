@@ -40,6 +40,19 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(documents):
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_encoded_texts_decode_again_and_long_words_are_not_kept(documents):
+    bpe = byte_bpe.default_bpe()
+    # Made-up words: many different ones, and one of a million letters.
+    texts = [*odd_texts(50), " ".join(f"w{i}q{i * 7}" for i in range(150_000)), "q" * 1_000_000]
+    encoded = byte_bpe.encode_texts(documents(list(enumerate(texts))), bpe)
+    decoded = byte_bpe.decode_texts(encoded, bpe).collect()
+    assert {row["doc_id"]: bytes(row["bytes"]).decode() for row in decoded} == {i: t or "" for i, t in enumerate(texts)}
+    for text in texts:
+        bpe.encode(text or "")
+    kept = byte_bpe.process_state(bpe).encoded
+    assert 0 < len(kept) <= byte_bpe.REMEMBERED and max(map(len, kept)) <= byte_bpe.LONGEST_REMEMBERED
+
+
 def test_perfect_hash_finds_every_token_and_nothing_else():
     table = byte_bpe.default_bpe().table
     assert all(table.get(token) == rank for token, rank in zip(table.tokens, table.ids))
