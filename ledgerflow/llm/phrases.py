@@ -10,6 +10,7 @@ counted of frequent words only, and longer phrases of frequent pairs only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,13 @@ NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcde
 END = b"."
 # Long texts are read in blocks of about this many bytes, and stripes are handed on after so many words.
 BLOCK, CHUNK = 2**20, 2**21
-# The next words of a stripe are dealt to so many slices, which are added up apart: no common prefix
-# is one task's work.  The stripe of the empty prefix is the whole vocabulary and is cut finer.
-SLICES, VOCABULARY_SLICES = 16, 4096
-STRIPES = "lang string, length int, prefix string, slice int, following map<string, bigint>"
+# The next words of a common prefix are dealt to so many slices, which are added up apart: no prefix is one
+# task's work.  The empty prefix is followed by the whole vocabulary and is cut finer.
+SLICES, VOCABULARY_SLICES = 64, 4096
+# A prefix is common if it makes up this share of all words, which at most 1 / COMMON prefixes can.
+COMMON = 0.001
+# ``following`` holds the next words of a stripe and ``counts`` their counts, both joined by spaces to keep them small.
+STRIPES = "lang string, length int, prefix string, slice int, following string, counts string"
 
 
 class WordIds(dict):
@@ -73,61 +77,68 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, tuple[WordId
 
 
 def stripes(lang: str, words: pa.Array, at: np.ndarray, counts: np.ndarray, text: np.ndarray,
-            hashes: np.ndarray, length: int) -> pa.RecordBatch:
+            hashes: np.ndarray, slices: np.ndarray | int, length: int) -> pa.RecordBatch:
     """Stripes of the distinct phrases of ``length`` words that start ``at`` places of ``text``.
 
-    ``at`` is ordered by prefix.
+    ``at`` is ordered by prefix; the next words of each are dealt to ``slices``.
     """
-    slices = SLICES if length > 1 else VOCABULARY_SLICES
-    prefix = np.zeros(len(at), np.int64)
+    changed = np.zeros(len(at), np.int64)
     for j in range(length - 1):
-        prefix[1:] |= text[at[1:] + j] != text[at[:-1] + j]
+        changed[1:] |= text[at[1:] + j] != text[at[:-1] + j]
     last = text[at + length - 1]
-    part = (hashes[last] % np.uint64(slices)).astype(np.int64)
-    key = np.cumsum(prefix) * slices + part
+    part = (hashes[last] % np.asarray(slices, np.uint64)).astype(np.int64)
+    key = np.cumsum(changed) * VOCABULARY_SLICES + part
     order = np.argsort(key, kind="stable")
-    key, last = key[order], last[order]
+    key = key[order]
     first = np.flatnonzero(np.diff(key, prepend=-1))
     start = at[order][first]
     joined = [words.take(pa.array(text[start + j])) for j in range(length - 1)]
-    rows = len(first)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.repeat(pa.scalar(lang, pa.string()), rows),
-            pa.repeat(pa.scalar(length, pa.int32()), rows),
-            pc.binary_join_element_wise(*joined, " ") if joined else pa.repeat(pa.scalar("", pa.string()), rows),
-            pa.array(part[order][first], pa.int32()),
-            pa.MapArray.from_arrays(
-                pa.array(np.append(first, len(key)), pa.int32()), words.take(pa.array(last)), pa.array(counts[order])
-            ),
-        ],
-        names=["lang", "length", "prefix", "slice", "following"],
-    )
+    ends = pa.array(np.append(first, len(key)), pa.int32())
+
+    def join(values: pa.Array) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(ends, values), " ")
+
+    return pa.record_batch({
+        "lang": pa.repeat(pa.scalar(lang, pa.string()), len(first)),
+        "length": pa.repeat(pa.scalar(length, pa.int32()), len(first)),
+        "prefix": pc.binary_join_element_wise(*joined, " ") if joined else pa.repeat(pa.scalar(""), len(first)),
+        "slice": pa.array(part[order][first], pa.int32()),
+        "following": join(words.take(pa.array(last[order]))),
+        "counts": join(pa.array(counts[order]).cast(pa.string())),
+    })
+
+
+@dataclass
+class Frequent:
+    """What is known of the phrases of ``length`` words: a filter of the frequent ones and hashes of the common ones."""
 
+    length: int
+    likely: np.ndarray
+    common: np.ndarray
 
-def language_stripes(lang: str, ids: WordIds, text: np.ndarray, known: int, longest: int,
-                     likely: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Stripes of the phrases of ``known`` + 1 to ``longest`` words whose parts of ``known`` words are ``likely``."""
+
+def language_stripes(lang: str, ids: WordIds, text: np.ndarray, longest: int, parts: Frequent | None) -> Iterator[pa.RecordBatch]:
+    """Stripes of single words, or of all longer phrases made of frequent ``parts`` only."""
     seed = xxh64_intdigest(lang.encode(), 42)
     hashes = np.fromiter((xxh64_intdigest(word, seed) for word in ids), np.uint64, len(ids))
     words = pa.array(list(ids), pa.binary()).cast(pa.string())
-    if not known:
+    if parts is None:
         counts = np.bincount(text, minlength=len(ids))[1:]
         if len(counts):
-            total = pa.array([[("", int(counts.sum()))]], pa.map_(pa.string(), pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([0], pa.int32()), pa.array([""]), pa.array([0], pa.int32()), total],
-                names=["lang", "length", "prefix", "slice", "following"],
-            )
-            yield stripes(lang, words, np.arange(len(counts)), counts, np.arange(1, len(ids)), hashes, 1)
+            total = {"lang": [lang], "length": pa.array([0], pa.int32()), "prefix": [""], "slice": pa.array([0], pa.int32()),
+                     "following": [""], "counts": [str(counts.sum())]}
+            yield pa.record_batch(total)
+            places = np.arange(1, len(ids))
+            yield stripes(lang, words, places - 1, counts, places, hashes, VOCABULARY_SLICES, 1)
         return
     text = np.append(text, np.zeros(longest, np.int64))
-    if known == 1:
-        good = (bit_filter.among(hashes, likely) & (np.arange(len(ids)) > 0))[text]
-    else:
-        good = np.append((text[:-1] > 0) & (text[1:] > 0), False)
-        pairs = np.flatnonzero(good)
-        good[pairs] = bit_filter.among(pair_hash(hashes[text[pairs]], hashes[text[pairs + 1]]), likely)
+    good, known = text > 0, parts.length
+    part_hash = hashes[text]
+    if known == 2:
+        good[:-1] &= good[1:]
+        part_hash[:-1] = pair_hash(part_hash[:-1], part_hash[1:])
+    at = np.flatnonzero(good)
+    good[at] = bit_filter.among(part_hash[at], parts.likely)
     at = np.flatnonzero(good)
     phrase = text[at]
     for length in range(2, longest + 1):
@@ -138,38 +149,50 @@ def language_stripes(lang: str, ids: WordIds, text: np.ndarray, known: int, long
             phrase << 32 | text[at + length - 1], return_index=True, return_inverse=True, return_counts=True
         )
         if length > known and len(distinct):
-            yield stripes(lang, words, at[first], counts, text, hashes, length)
+            slices = np.where(np.isin(part_hash[at[first]], parts.common), SLICES, 1)
+            yield stripes(lang, words, at[first], counts, text, hashes, slices, length)
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first << np.uint64(1)) ^ second
 
 
-def count_phrases(texts: DataFrame, known: int, longest: int, likely: np.ndarray | None, least: int) -> DataFrame:
-    """Phrases of ``known`` + 1 to ``longest`` words that occur at least ``least`` times.
+def count_phrases(texts: DataFrame, longest: int, parts: Frequent | None, least: int) -> DataFrame:
+    """Single words, or longer phrases of up to ``longest`` words made of frequent ``parts``, that occur ``least`` times.
 
     ``texts`` has ``lang`` and ``text`` (bytes).  Returns ``lang``, ``length``,
-    ``prefix``, ``word`` (the last one) and ``f``; length 0 stands for all
-    words of a language.
+    ``prefix``, ``word`` (the last one) and ``f``; length 0 stands
+    for all words of a language.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            for lang, (ids, parts) in chunk.items():
-                yield from language_stripes(lang, ids, np.concatenate(parts), known, longest, likely)
+            for lang, (ids, texts_of_lang) in chunk.items():
+                yield from language_stripes(lang, ids, np.concatenate(texts_of_lang), longest, parts)
 
     keys = ["lang", "length", "prefix", "slice"]
     return (
         texts.mapInArrow(build, STRIPES)
         .repartition(*keys)
-        .select(*keys, F.explode("following").alias("word", "n"))
-        .groupBy(*keys, "word")
-        .agg(F.sum("n").alias("f"))
+        .select(*keys, F.explode(F.arrays_zip(F.split("following", " "), F.split("counts", " "))).alias("_n"))
+        .groupBy(*keys, F.col("_n")["0"].alias("word"))
+        .agg(F.sum(F.col("_n")["1"].cast("long")).alias("f"))
         .where(F.col("f") >= least)
         .drop("slice")
     )
 
 
+def frequent_parts(counted: DataFrame, length: int, total: int) -> Frequent:
+    """The phrases of ``length`` words in ``counted``, in the form tasks can hold whatever their number."""
+    hashes = F.xxhash64("lang", "word")
+    if length == 2:
+        hashes = F.shiftleft(F.xxhash64("lang", "prefix"), 1).bitwiseXOR(hashes)
+    rows = counted.where(F.col("length") == length).select(hashes.alias("hash"), "f")
+    common = rows.where(F.col("f") >= COMMON * total).select("hash").collect()
+    likely = bit_filter.to_array(bit_filter.mark(rows.select("hash")))
+    return Frequent(length, likely, np.array([row["hash"] for row in common], np.int64).view(np.uint64))
+
+
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) -> DataFrame:
     """The best phrases of two to five words of each language.
@@ -190,13 +213,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) ->
     texts = docs.select(
         F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    words = cut_lineage(count_phrases(texts, 0, 1, None, least))
-    word_hash = F.xxhash64("lang", "word")
-    frequent = bit_filter.to_array(bit_filter.mark(words.where("length = 1").select(word_hash)))
-    pairs = cut_lineage(count_phrases(texts, 1, 2, frequent, least))
-    hashes = F.shiftleft(F.xxhash64("lang", "prefix"), 1).bitwiseXOR(word_hash)
-    frequent = bit_filter.to_array(bit_filter.mark(pairs.select(hashes)))
-    longer = cut_lineage(count_phrases(texts, 2, LONGEST, frequent, least))
+    words = cut_lineage(count_phrases(texts, 1, None, least))
+    total = words.where("length = 0").agg(F.sum("f")).first()[0] or 0
+    pairs = cut_lineage(count_phrases(texts, 2, frequent_parts(words, 1, total), least))
+    longer = cut_lineage(count_phrases(texts, LONGEST, frequent_parts(pairs, 2, total), least))
     phrase = F.when(F.col("length") > 1, F.concat_ws(" ", "prefix", "word")).otherwise(F.col("word"))
     counted = words.union(pairs).union(longer).withColumn("phrase", phrase)
     return rank_phrases(counted, best)
