@@ -4,7 +4,8 @@ Phrases are counted in stripes.  A stripe belongs to a prefix and maps each next
 word to how often it followed; tasks build the stripes of the text they read,
 and adding stripes of the same prefix element by element gives the counts of the
 corpus.  A phrase can only reach the least count if its parts do, so pairs are
-counted of frequent words only, and longer phrases of frequent pairs only.
+counted of frequent words only, triples of frequent pairs, and longer phrases of
+frequent triples.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ BLOCK, CHUNK = 2**20, 2**21
 SLICES, VOCABULARY_SLICES = 64, 4096
 # A prefix is common if it makes up this share of all words, which at most 1 / COMMON prefixes can.
 COMMON = 0.001
-# ``following`` holds the next words of a stripe and ``counts`` their counts, both joined by spaces to keep them small.
-STRIPES = "lang string, length int, prefix string, slice int, following string, counts string"
+# Stripes travel in so many parts.  Each is text with one stripe per line: prefix, next words and their
+# counts, divided by tabs and spaces, which words do not contain.
+PARTS = 4096
+STRIPES = "lang string, length int, part int, stripes string"
 
 
 class WordIds(dict):
@@ -93,21 +96,38 @@ def stripes(lang: str, words: pa.Array, at: np.ndarray, counts: np.ndarray, text
     first = np.flatnonzero(np.diff(key, prepend=-1))
     start = at[order][first]
     joined = [words.take(pa.array(text[start + j])) for j in range(length - 1)]
-    ends = pa.array(np.append(first, len(key)), pa.int32())
-
-    def join(values: pa.Array) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(ends, values), " ")
-
+    lines = pc.binary_join_element_wise(
+        pc.binary_join_element_wise(*joined, " ") if joined else pa.repeat(pa.scalar(""), len(first)),
+        join_lists(words.take(pa.array(last[order])), first, " "),
+        join_lists(pa.array(counts[order]).cast(pa.string()), first, " "),
+        "\t",
+    )
+    target = (sequence_hash(hashes, text, start, length - 1) + part[order][first].astype(np.uint64)) % np.uint64(PARTS)
+    order = np.argsort(target, kind="stable")
+    target = target[order].astype(np.int32)
+    first = np.flatnonzero(np.diff(target, prepend=-1))
     return pa.record_batch({
         "lang": pa.repeat(pa.scalar(lang, pa.string()), len(first)),
         "length": pa.repeat(pa.scalar(length, pa.int32()), len(first)),
-        "prefix": pc.binary_join_element_wise(*joined, " ") if joined else pa.repeat(pa.scalar(""), len(first)),
-        "slice": pa.array(part[order][first], pa.int32()),
-        "following": join(words.take(pa.array(last[order]))),
-        "counts": join(pa.array(counts[order]).cast(pa.string())),
+        "part": target[first],
+        "stripes": join_lists(lines.take(pa.array(order)), first, "\n"),
     })
 
 
+def join_lists(values: pa.Array, first: np.ndarray, separator: str) -> pa.Array:
+    """The texts that start at the places ``first``, each group joined to one."""
+    ends = pa.array(np.append(first, len(values)), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, values), separator)
+
+
+def sequence_hash(hashes: np.ndarray, text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` words of ``text`` from ``start`` on."""
+    total = np.zeros(len(start), np.uint64)
+    for j in range(length):
+        total = (total << np.uint64(1)) ^ hashes[text[start + j]]
+    return total
+
+
 @dataclass
 class Frequent:
     """What is known of the phrases of ``length`` words: a filter of the frequent ones and hashes of the common ones."""
@@ -125,20 +145,18 @@ def language_stripes(lang: str, ids: WordIds, text: np.ndarray, longest: int, pa
     if parts is None:
         counts = np.bincount(text, minlength=len(ids))[1:]
         if len(counts):
-            total = {"lang": [lang], "length": pa.array([0], pa.int32()), "prefix": [""], "slice": pa.array([0], pa.int32()),
-                     "following": [""], "counts": [str(counts.sum())]}
-            yield pa.record_batch(total)
+            zero = pa.array([0], pa.int32())
+            yield pa.record_batch({"lang": [lang], "length": zero, "part": zero, "stripes": [f"\t\t{counts.sum()}"]})
             places = np.arange(1, len(ids))
             yield stripes(lang, words, places - 1, counts, places, hashes, VOCABULARY_SLICES, 1)
         return
     text = np.append(text, np.zeros(longest, np.int64))
-    good, known = text > 0, parts.length
-    part_hash = hashes[text]
-    if known == 2:
-        good[:-1] &= good[1:]
-        part_hash[:-1] = pair_hash(part_hash[:-1], part_hash[1:])
+    known = parts.length
+    good = text > 0
+    for j in range(1, known):
+        good[:-j] &= text[j:] > 0
     at = np.flatnonzero(good)
-    good[at] = bit_filter.among(part_hash[at], parts.likely)
+    good[at] = bit_filter.among(sequence_hash(hashes, text, at, known), parts.likely)
     at = np.flatnonzero(good)
     phrase = text[at]
     for length in range(2, longest + 1):
@@ -149,20 +167,16 @@ def language_stripes(lang: str, ids: WordIds, text: np.ndarray, longest: int, pa
             phrase << 32 | text[at + length - 1], return_index=True, return_inverse=True, return_counts=True
         )
         if length > known and len(distinct):
-            slices = np.where(np.isin(part_hash[at[first]], parts.common), SLICES, 1)
+            slices = np.where(np.isin(sequence_hash(hashes, text, at[first], known), parts.common), SLICES, 1)
             yield stripes(lang, words, at[first], counts, text, hashes, slices, length)
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first << np.uint64(1)) ^ second
-
-
 def count_phrases(texts: DataFrame, longest: int, parts: Frequent | None, least: int) -> DataFrame:
     """Single words, or longer phrases of up to ``longest`` words made of frequent ``parts``, that occur ``least`` times.
 
     ``texts`` has ``lang`` and ``text`` (bytes).  Returns ``lang``, ``length``,
-    ``prefix``, ``word`` (the last one) and ``f``; length 0 stands
-    for all words of a language.
+    ``phrase``, its ``prefix`` without the last ``word``, and ``f``; length 0
+    stands for all words of a language.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,30 +184,33 @@ def count_phrases(texts: DataFrame, longest: int, parts: Frequent | None, least:
             for lang, (ids, texts_of_lang) in chunk.items():
                 yield from language_stripes(lang, ids, np.concatenate(texts_of_lang), longest, parts)
 
-    keys = ["lang", "length", "prefix", "slice"]
+    keys = ["lang", "length", "part"]
+    entry = F.explode(F.arrays_zip(F.split(F.col("_s")[1], " "), F.split(F.col("_s")[2], " ")))
     return (
         texts.mapInArrow(build, STRIPES)
         .repartition(*keys)
-        .select(*keys, F.explode(F.arrays_zip(F.split("following", " "), F.split("counts", " "))).alias("_n"))
-        .groupBy(*keys, F.col("_n")["0"].alias("word"))
-        .agg(F.sum(F.col("_n")["1"].cast("long")).alias("f"))
+        .select(*keys, F.explode(F.split("stripes", "\n")).alias("_line"))
+        .select(*keys, F.split("_line", "\t").alias("_s"))
+        .select(*keys, F.col("_s")[0].alias("prefix"), entry.alias("_e"))
+        .groupBy(*keys, "prefix", F.col("_e")["0"].alias("word"))
+        .agg(F.sum(F.col("_e")["1"].cast("long")).alias("f"))
         .where(F.col("f") >= least)
-        .drop("slice")
+        .drop("part")
+        .withColumn("phrase", F.when(F.col("length") > 1, F.concat_ws(" ", "prefix", "word")).otherwise(F.col("word")))
     )
 
 
 def frequent_parts(counted: DataFrame, length: int, total: int) -> Frequent:
-    """The phrases of ``length`` words in ``counted``, in the form tasks can hold whatever their number."""
-    hashes = F.xxhash64("lang", "word")
-    if length == 2:
-        hashes = F.shiftleft(F.xxhash64("lang", "prefix"), 1).bitwiseXOR(hashes)
+    """The phrases of ``length`` words in ``counted``, in a form that tasks can hold whatever their number."""
+    hashes = F.lit(0).cast("long")
+    for word in range(length):
+        hashes = F.shiftleft(hashes, 1).bitwiseXOR(F.xxhash64("lang", F.split("phrase", " ")[word]))
     rows = counted.where(F.col("length") == length).select(hashes.alias("hash"), "f")
     common = rows.where(F.col("f") >= COMMON * total).select("hash").collect()
     likely = bit_filter.to_array(bit_filter.mark(rows.select("hash")))
     return Frequent(length, likely, np.array([row["hash"] for row in common], np.int64).view(np.uint64))
 
 
-
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) -> DataFrame:
     """The best phrases of two to five words of each language.
 
@@ -213,12 +230,13 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) ->
     texts = docs.select(
         F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    words = cut_lineage(count_phrases(texts, 1, None, least))
-    total = words.where("length = 0").agg(F.sum("f")).first()[0] or 0
-    pairs = cut_lineage(count_phrases(texts, 2, frequent_parts(words, 1, total), least))
-    longer = cut_lineage(count_phrases(texts, LONGEST, frequent_parts(pairs, 2, total), least))
-    phrase = F.when(F.col("length") > 1, F.concat_ws(" ", "prefix", "word")).otherwise(F.col("word"))
-    counted = words.union(pairs).union(longer).withColumn("phrase", phrase)
+    counted = cut_lineage(count_phrases(texts, 1, None, least))
+    total = counted.where("length = 0").agg(F.sum("f")).first()[0] or 0
+    parts = frequent_parts(counted, 1, total)
+    for longest in (2, 3, LONGEST):
+        longer = cut_lineage(count_phrases(texts, longest, parts, least))
+        parts = frequent_parts(longer, longest, total) if longest < LONGEST else None
+        counted = counted.union(longer)
     return rank_phrases(counted, best)
 
 
