@@ -185,15 +185,15 @@ def count_phrases(texts: DataFrame, longest: int, parts: Frequent | None, least:
                 yield from language_stripes(lang, ids, np.concatenate(texts_of_lang), longest, parts)
 
     keys = ["lang", "length", "part"]
-    entry = F.explode(F.arrays_zip(F.split(F.col("_s")[1], " "), F.split(F.col("_s")[2], " ")))
+    entries = """flatten(transform(split(stripes, '\\n'), line -> transform(
+        arrays_zip(split(split(line, '\\t')[1], ' '), split(split(line, '\\t')[2], ' ')),
+        next -> struct(split(line, '\\t')[0] AS prefix, next.`0` AS word, CAST(next.`1` AS BIGINT) AS n))))"""
     return (
         texts.mapInArrow(build, STRIPES)
         .repartition(*keys)
-        .select(*keys, F.explode(F.split("stripes", "\n")).alias("_line"))
-        .select(*keys, F.split("_line", "\t").alias("_s"))
-        .select(*keys, F.col("_s")[0].alias("prefix"), entry.alias("_e"))
-        .groupBy(*keys, "prefix", F.col("_e")["0"].alias("word"))
-        .agg(F.sum(F.col("_e")["1"].cast("long")).alias("f"))
+        .select(*keys, F.explode(F.expr(entries)).alias("_e"))
+        .groupBy(*keys, "_e.prefix", "_e.word")
+        .agg(F.sum("_e.n").alias("f"))
         .where(F.col("f") >= least)
         .drop("part")
         .withColumn("phrase", F.when(F.col("length") > 1, F.concat_ws(" ", "prefix", "word")).otherwise(F.col("word")))
