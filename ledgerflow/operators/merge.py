@@ -23,6 +23,12 @@ def reject_repeated_keys(incoming: DataFrame, keys: Sequence[str], table: str =
     )
 
 
+def overlay(current: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every stored row whose key ``delivered`` lacks, plus every delivered row."""
+    kept = current.join(delivered.select(*keys), list(keys), "left_anti")
+    return kept.select(*current.columns).unionByName(delivered.select(*current.columns))
+
+
 def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str], table: str = "delivery") -> DataFrame:
     """Every stored row whose key the delivery lacks, plus every delivered row.
 
@@ -31,6 +37,4 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str], table:
     the job.  The result only depends on the two inputs, so merging the same
     delivery twice gives the same table.
     """
-    checked = reject_repeated_keys(incoming, keys, table)
-    kept = current.join(checked.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(checked.select(*current.columns))
+    return overlay(current, reject_repeated_keys(incoming, keys, table), keys)

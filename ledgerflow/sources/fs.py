@@ -34,6 +34,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file or folder; the folder it moves into is made if it is missing."""
     fs, p = _fs(spark, src)

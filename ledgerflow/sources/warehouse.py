@@ -1,14 +1,20 @@
 """The warehouse: Parquet tables under one root, in layers raw, ds, dm and logs.
 
-Writes follow three patterns:
-
-* ``replace`` and ``upsert`` write the new contents once, as a new version
-  beside the table, which runs every check (a bad value or a repeated key
-  raises there).  The complete version then takes the table's place by
-  renaming, so a load that fails at any point leaves every stored row there.
-* ``replace_slices`` overwrites only the date slices (partitions) it is given,
-  using Spark's dynamic partition overwrite; a requested slice that the new
-  data leaves empty is overwritten with an empty slice.
+Raw and typed tables are kept in versions.  A table's folder holds data folders,
+which are written once and never changed, and ``_versions``: one small file per
+version that lists the data folders it consists of.  The file with the highest
+number is the current version, so a load becomes visible in one step, when its
+complete file gets its name.  A load that fails, or whose driver stops, at any
+point before leaves the version before in force.
+
+* ``replace`` writes all rows anew.
+* ``upsert`` merges a delivery on the table's key.  Large tables are divided
+  into buckets of their key, and only the buckets that the delivery touches are
+  written again.
+
+Marts are divided into date slices, and ``replace_slices`` overwrites only the
+slices it is given, using Spark's dynamic partition overwrite; a requested slice
+that the new data leaves empty is overwritten with an empty slice.
 
 Every write reports its row count through an ``Observation`` on the written
 DataFrame, so counting does not scan the data again.
@@ -16,15 +22,16 @@ DataFrame, so counting does not scan the data again.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators.merge import upsert as merge_rows
+from ledgerflow.operators.merge import overlay, reject_repeated_keys
 from ledgerflow.sources import fs
 
 LAYER_OF = {
@@ -49,6 +56,10 @@ SLICES = {
     "dm.dm_f101_round_f": ("from_date", "to_date"),
 }
 
+# Typed postings are stored by day, so that a close reads only its own days.
+DAY_OF = {"ds.ft_posting_f": "oper_date"}
+# Tables that grow with the bank are stored in so many buckets of their key.
+BUCKETS = {"ds.ft_balance_f": 32, "ds.md_account_d": 32}
 
 # Large slices are split into files of at most this many rows.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -73,7 +84,9 @@ class Warehouse:
         return LAYER_OF[table][2]
 
     def exists(self, table: str) -> bool:
-        return fs.exists(self.spark, self.path(table))
+        if table in SLICES or table in JSON_TABLES:
+            return fs.exists(self.spark, self.path(table))
+        return self.version(table) > 0
 
     def create_tables(self, tables: Iterable[str] | None = None) -> list[str]:
         """Declare every table that does not exist yet as an empty table.
@@ -85,25 +98,29 @@ class Warehouse:
         for table in tables or LAYER_OF:
             if not self.exists(table):
                 empty = self.spark.createDataFrame([], self.spec(table).schema)
-                parts = SLICES.get(table, ())
-                w = empty.write.mode("errorifexists")
-                if parts:
-                    w = w.partitionBy(*parts)
                 if table in JSON_TABLES:
-                    w.json(self.path(table))
+                    empty.write.json(self.path(table))
+                elif table in SLICES:
+                    empty.write.partitionBy(*SLICES[table]).parquet(self.path(table))
                 else:
-                    w.parquet(self.path(table))
+                    self._publish(table, 0, {})
                 created.append(table)
         return created
 
     def create_like(self, table: str, like: str) -> None:
         """Declare ``table`` with the schema of ``like`` if it is absent."""
-        if not self.exists(table):
-            self.spark.createDataFrame([], self.spec(like).schema).write.parquet(self.path(table))
+        if self.spec(table).schema != self.spec(like).schema:
+            raise ValueError(f"{table} does not have the columns of {like}")
+        self.create_tables([table])
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows; a table that was never written reads as empty."""
+        """The table's rows; a table that was never written reads as empty.
+
+        If data that the current version lists is gone, reading fails.
+        """
         spec = self.spec(table)
+        if table not in SLICES and table not in JSON_TABLES:
+            return self._read_parts(table, self.parts(table).values())
         if not self.exists(table):
             return self.spark.createDataFrame([], spec.schema)
         reader = self.spark.read.schema(spec.schema)
@@ -138,47 +155,95 @@ class Warehouse:
         df = self.spark.read.schema(spec.schema).option("basePath", self.path(table)).parquet(*paths)
         return df.select(*spec.columns)
 
-    # -- whole-table writes ---------------------------------------------
-    def _switch(self, df: DataFrame, table: str) -> None:
-        """Write a complete new version of the table beside it, then put it in the table's place.
+    # -- versions of raw and typed tables --------------------------------
+    def version(self, table: str) -> int:
+        """The number of the current version, 0 if there is none."""
+        folder = f"{self.path(table)}/_versions"
+        files = fs.list_files(self.spark, folder) if fs.exists(self.spark, folder) else []
+        names = [file.rsplit("/", 1)[-1] for file in files]
+        return max([int(name) for name in names if name.isdigit()], default=0)
+
+    def parts(self, table: str) -> dict[str, str]:
+        """The data folders of the current version: one per bucket, or one for the whole table."""
+        version = self.version(table)
+        return json.loads(fs.read_text(self.spark, f"{self.path(table)}/_versions/{version:09}")) if version else {}
 
-        Until the new version is complete the table is untouched.  The old
-        version moves to ``_previous`` and stays there for retention jobs to
-        remove; if the switch fails, it moves back.
+    def unused_folders(self, table: str) -> list[str]:
+        """Data folders that the current version does not need, for a retention job to remove.
+
+        Loads that are under way have such folders too; run the job between loads.
         """
-        version = uuid.uuid4().hex[:12]
-        target = self.path(table)
-        new, old = f"{self.root}/_next/{table}-{version}", f"{self.root}/_previous/{table}-{version}"
-        writer = df.write.partitionBy(*SLICES[table]) if table in SLICES else df.write
-        writer.parquet(new)
-        replaced = fs.exists(self.spark, target)
-        if replaced:
-            fs.rename(self.spark, target, old)
-        try:
-            fs.rename(self.spark, new, target)
-        except Exception:
-            if replaced:
-                fs.rename(self.spark, old, target)
-            raise
+        used = {part.split("/")[0] for part in self.parts(table).values()}
+        names = [file.rstrip("/").rsplit("/", 1)[-1] for file in fs.list_files(self.spark, self.path(table))]
+        return sorted(f"{self.path(table)}/{name}" for name in names if name != "_versions" and name not in used)
+
+    def _read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
+        spec, paths = self.spec(table), [f"{self.path(table)}/{part}" for part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)
+
+    def _publish(self, table: str, before: int, parts: dict[str, str]) -> None:
+        """Make ``parts`` the version after ``before``; fails if another load did so first."""
+        folder = f"{self.path(table)}/_versions"
+        target, draft = f"{folder}/{before + 1:09}", f"{folder}/draft-{uuid.uuid4().hex[:12]}"
+        fs.write_text(self.spark, draft, json.dumps(parts))
+        if fs.exists(self.spark, target):
+            raise RuntimeError(f"{table} was changed by another load")
+        fs.rename(self.spark, draft, target)
+
+    def _bucket(self, table: str) -> Column:
+        return F.pmod(F.xxhash64(*self.spec(table).key), F.lit(BUCKETS[table])).cast("int").alias("bucket")
+
+    def _write(self, df: DataFrame, table: str) -> dict[str, str]:
+        """Write rows to a new data folder; returns its parts."""
+        name = f"data-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path(table)}/{name}"
+        if table in BUCKETS:
+            df.write.partitionBy("bucket").parquet(folder)
+            found = [file.rstrip("/").rsplit("/", 1)[-1] for file in fs.list_files(self.spark, folder)]
+            return {part.split("=")[1]: f"{name}/{part}" for part in found if part.startswith("bucket=")}
+        if table in DAY_OF:
+            df = df.hint("rebalance", F.col(DAY_OF[table]))
+            df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(DAY_OF[table]).parquet(folder)
+        else:
+            df.write.parquet(folder)
+        return {"": name}
 
     def replace(self, df: DataFrame, table: str) -> int:
         """Replace the table's rows with ``df``'s; nothing changes if ``df`` or the write fails."""
+        before = self.version(table)
         counted, obs = _count(df.select(*self.spec(table).columns))
-        self._switch(counted, table)
+        if table in BUCKETS:
+            counted = counted.select("*", self._bucket(table)).repartition("bucket")
+        self._publish(table, before, self._write(counted, table))
         return int(obs.get["rows"])
 
     def upsert(self, incoming: DataFrame, table: str, keys: Sequence[str] | None = None) -> int:
         """Merge a delivery on the table's key; returns the delivery's row count.
 
-        A repeated key within the delivery, or a bad value, fails the job
-        before the target is touched.
+        The delivery is written first, which runs every check: a repeated key
+        or a bad value fails the job there.  Then the buckets it touches are
+        merged, and the others stay as they are.
         """
         spec = self.spec(table)
+        before, current = self.version(table), self.parts(table)
+        by_bucket = table in BUCKETS and keys is None
         keys = list(keys or spec.key)
-        current = self.read(table)
         counted, obs = _count(incoming.select(*spec.columns))
-        merged = merge_rows(current, counted, keys, spec.name)
-        self._switch(merged, table)
+        if table in BUCKETS:
+            counted = counted.select("*", self._bucket(table)).repartition("bucket")
+        delivered = self._write(reject_repeated_keys(counted, ["bucket", *keys] if by_bucket else keys, spec.name), table)
+        touched = {part: folder for part, folder in current.items() if part in delivered or (delivered and not by_bucket)}
+        if touched:
+            old, new = self._read_parts(table, touched.values()), self._read_parts(table, delivered.values())
+            if table in BUCKETS:
+                old, new = (rows.select("*", self._bucket(table)).repartition("bucket") for rows in (old, new))
+            merged = self._write(overlay(old, new, ["bucket", *keys] if by_bucket else keys), table)
+            fs.delete_own(self.spark, f"{self.path(table)}/{next(iter(delivered.values())).split('/')[0]}")
+            delivered = merged
+        untouched = {part: folder for part, folder in current.items() if part not in touched}
+        self._publish(table, before, untouched | delivered)
         return int(obs.get["rows"])
 
     def replace_slices(self, df: DataFrame, table: str, slices: Sequence[date | tuple],

@@ -6,14 +6,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.operators import marts
 from ledgerflow.operators.audit import run_log
 from ledgerflow.plans.marts import close_period, rerun_close
 from ledgerflow.plans.pipeline import Close
 from ledgerflow.session import new_work_folder
 from ledgerflow.sources import fs
+from ledgerflow.sources.extracts import Extracts
 from ledgerflow.sources.warehouse import Warehouse
 
 
@@ -22,24 +25,83 @@ def _accounts(spark, *keys: int):
     return spark.createDataFrame(rows, schemas.ACCOUNTS.schema)
 
 
-def test_rows_survive_a_failed_switch(spark, monkeypatch):
-    w = Warehouse(spark, new_work_folder(spark, "test-switch"))
-    w.replace(_accounts(spark, 1, 2), "ds.md_account_d")
-    rename = fs.rename
-
-    def fails_on_new_version(session, source, target):
-        if "/_next/" in source:
-            raise OSError("the file system is full")
-        rename(session, source, target)
-
-    monkeypatch.setattr(fs, "rename", fails_on_new_version)
-    for write in (w.replace, w.upsert):
-        with pytest.raises(OSError):
-            write(_accounts(spark, 3), "ds.md_account_d")
-        assert w.read("ds.md_account_d").count() == 2
-    monkeypatch.undo()
-    assert w.upsert(_accounts(spark, 2, 3), "ds.md_account_d") == 2
-    assert w.read("ds.md_account_d").count() == 3
+class Stopped(BaseException):
+    """Stands for a driver that ends at once: no ``except Exception`` sees it."""
+
+
+def stop_at(monkeypatch, step: int) -> None:
+    """End the driver before its ``step``-th change to the file system."""
+    left = [step]
+
+    def stopping(change):
+        def run(*args, **kwargs):
+            left[0] -= 1
+            if left[0] < 0:
+                raise Stopped
+            return change(*args, **kwargs)
+        return run
+
+    for name in ("write_text", "rename", "delete_own"):
+        monkeypatch.setattr(fs, name, stopping(getattr(fs, name)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet))
+
+
+@pytest.mark.parametrize("write", ["replace", "upsert"])
+def test_a_stopped_driver_leaves_all_old_rows_or_all_new_ones(spark, monkeypatch, write):
+    table, root = "ds.md_account_d", new_work_folder(spark, "test-stop")
+    Warehouse(spark, root).replace(_accounts(spark, 1, 2), table)
+    old, new = [1, 2], [2, 3] if write == "replace" else [1, 2, 3]
+    for step in range(20):
+        with monkeypatch.context() as patched:
+            stop_at(patched, step)
+            try:
+                getattr(Warehouse(spark, root), write)(_accounts(spark, 2, 3), table)
+                finished = True
+            except Stopped:
+                finished = False
+        rows = sorted(row["account_rk"] for row in Warehouse(spark, root).read(table).collect())
+        assert rows == (new if finished else old)
+        if finished:
+            break
+    assert finished and step >= 3
+    assert getattr(Warehouse(spark, root), write)(_accounts(spark, 2, 3), table) == 2
+    assert sorted(row["account_rk"] for row in Warehouse(spark, root).read(table).collect()) == new
+
+
+def test_a_small_delivery_leaves_other_buckets_unchanged(spark):
+    w = Warehouse(spark, new_work_folder(spark, "test-buckets"))
+    table = "ds.md_account_d"
+    w.replace(_accounts(spark, *range(200)), table)
+    before = set(w.read(table).inputFiles())
+    parts = w.parts(table)
+    assert w.upsert(_accounts(spark, 7), table) == 1
+    after = w.parts(table)
+    assert len(parts) > 10 and sum(parts[bucket] != after[bucket] for bucket in parts) == 1
+    assert len(before - set(w.read(table).inputFiles())) == 1 and w.read(table).count() == 200
+    assert all(folder not in path for folder in w.unused_folders(table) for path in w.read(table).inputFiles())
+
+
+def test_lost_data_is_an_error_and_so_is_a_second_writer(spark):
+    w = Warehouse(spark, new_work_folder(spark, "test-lost"))
+    w.replace(_accounts(spark, 1), "raw.md_account_d")
+    fs.rename(spark, f"{w.path('raw.md_account_d')}/{w.parts('raw.md_account_d')['']}", f"{w.root}/elsewhere")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        w.read("raw.md_account_d").count()
+    with pytest.raises(RuntimeError, match="another load"):
+        w._publish("raw.md_account_d", 0, {})
+
+
+def test_one_day_of_turnover_reads_one_day_of_postings(spark, small):
+    w, day = Warehouse(spark, new_work_folder(spark, "test-days")), date(2018, 3, 15)
+    typed = Extracts(spark, small).postings
+    w.replace(typed, "ds.ft_posting_f")
+    stored = w.read("ds.ft_posting_f")
+    assert stored.exceptAll(typed).isEmpty() and typed.exceptAll(stored).isEmpty()
+    folder = f"{w.path('ds.ft_posting_f')}/{w.parts('ds.ft_posting_f')['']}"
+    assert any(file.endswith("oper_date=2018-03-15") for file in fs.list_files(spark, folder))
+    plan = marts.native_turnover(stored, day, day)._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "oper_date" in filters and "2018-03-15" in filters
 
 
 def test_a_large_day_is_written_by_several_tasks(spark):
