@@ -4,6 +4,7 @@ Each ``type_*`` function is a single projection.  With ``strict=True`` (the
 load) any value that does not parse, and any NULL in a required column, raises
 inside the Spark job, so a write of the result fails as a whole.  With
 ``strict=False`` (the data checks) such values become NULL instead.
+``examine`` types a delivery and lists the faults of each row.
 
 Ids may arrive as 64-bit integers (Parquet extracts) or as digit strings (CSV
 files); both are accepted.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
 from ledgerflow import schemas
 from ledgerflow.functions.dates import ISO_DATE, POSTING_DATE, SNAPSHOT_DATE, parse_date
@@ -31,7 +32,7 @@ def _integer(src: Column, dtype: str) -> Column:
 class _Typer:
     """Builds typed columns of one table, strictly or leniently."""
 
-    def __init__(self, raw: DataFrame, spec: schemas.TableSpec, strict: bool):
+    def __init__(self, raw: DataFrame, spec: schemas.TableSpec, strict: bool | None):
         self.raw, self.spec, self.strict = raw, spec, strict
         present = {c.lower(): c for c in raw.columns}
         self._cols = present
@@ -42,6 +43,10 @@ class _Typer:
     def typed(self, name: str, parsed: Column, source: Column | None = None) -> Column:
         source = self.src(name) if source is None else source
         dtype = self.spec.schema[name].dataType
+        if self.strict is None:
+            missing = parsed.isNull() if name in self.spec.required else source.isNotNull() & parsed.isNull()
+            fault = F.struct(F.lit(name).alias("column_name"), self.src(name).cast("string").alias("value"))
+            return F.struct(parsed.cast(dtype).alias("typed"), F.when(missing, fault).alias("fault")).alias(name)
         if self.strict:
             where = f"{self.spec.name}.{name}"
             if name in self.spec.required:
@@ -51,6 +56,13 @@ class _Typer:
             parsed = bad.otherwise(parsed)
         return parsed.cast(dtype).alias(name)
 
+    def select(self, *columns: Column) -> DataFrame:
+        """The typed rows; when faults are listed, with the text of the delivered row."""
+        if self.strict is not None:
+            return self.raw.select(*columns)
+        delivered = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in self.raw.columns]
+        return self.raw.select(*columns, F.concat_ws(";", *delivered).alias("row_text"))
+
     def date(self, name: str, layout: str) -> Column:
         return self.typed(name, parse_date(self.src(name), layout))
 
@@ -65,10 +77,10 @@ class _Typer:
         return self.typed(name, parse_money(self.src(name)))
 
 
-def type_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
+def type_postings(raw: DataFrame, strict: bool | None = True) -> DataFrame:
     """Postings: day-first dates ``D-M-YYYY``; amounts exact, 8 places; repeats kept."""
     t = _Typer(raw, schemas.POSTINGS, strict)
-    return raw.select(
+    return t.select(
         t.date("oper_date", POSTING_DATE),
         t.long("credit_account_rk"),
         t.long("debet_account_rk"),
@@ -77,10 +89,10 @@ def type_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def type_balances(raw: DataFrame, strict: bool = True) -> DataFrame:
+def type_balances(raw: DataFrame, strict: bool | None = True) -> DataFrame:
     """Balance snapshots: day-first dates ``D.M.YYYY``."""
     t = _Typer(raw, schemas.BALANCES, strict)
-    return raw.select(
+    return t.select(
         t.date("on_date", SNAPSHOT_DATE),
         t.long("account_rk"),
         t.long("currency_rk"),
@@ -88,10 +100,10 @@ def type_balances(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def type_accounts(raw: DataFrame, strict: bool = True) -> DataFrame:
+def type_accounts(raw: DataFrame, strict: bool | None = True) -> DataFrame:
     """Account versions: ISO dates; number, type and code cut to 20, 1 and 3 characters."""
     t = _Typer(raw, schemas.ACCOUNTS, strict)
-    return raw.select(
+    return t.select(
         t.date("data_actual_date", ISO_DATE),
         t.date("data_actual_end_date", ISO_DATE),
         t.long("account_rk"),
@@ -102,13 +114,13 @@ def type_accounts(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def type_currencies(raw: DataFrame, strict: bool = True) -> DataFrame:
+def type_currencies(raw: DataFrame, strict: bool | None = True) -> DataFrame:
     """Currency versions: the numeric code trimmed, the letter code reduced to A-Z.
 
     Blank or emptied codes are NULL values, not parse errors.
     """
     t = _Typer(raw, schemas.CURRENCIES, strict)
-    return raw.select(
+    return t.select(
         t.long("currency_rk"),
         t.date("data_actual_date", ISO_DATE),
         t.date("data_actual_end_date", ISO_DATE),
@@ -117,10 +129,10 @@ def type_currencies(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def type_rates(raw: DataFrame, strict: bool = True) -> DataFrame:
+def type_rates(raw: DataFrame, strict: bool | None = True) -> DataFrame:
     """Exchange rates before de-duplication; ``code_iso_num`` cut to 3, untrimmed."""
     t = _Typer(raw, schemas.RATES, strict)
-    return raw.select(
+    return t.select(
         t.date("data_actual_date", ISO_DATE),
         t.date("data_actual_end_date", ISO_DATE),
         t.long("currency_rk"),
@@ -153,7 +165,7 @@ def conform_rates(raw: DataFrame, strict: bool = True) -> DataFrame:
     return one_rate_per_key(type_rates(raw, strict))
 
 
-def type_ledger(raw: DataFrame, strict: bool = True) -> DataFrame:
+def type_ledger(raw: DataFrame, strict: bool | None = True) -> DataFrame:
     """Chart of accounts: names cut to their widths, blank numbers and end dates NULL."""
     t = _Typer(raw, schemas.LEDGER, strict)
 
@@ -162,7 +174,7 @@ def type_ledger(raw: DataFrame, strict: bool = True) -> DataFrame:
         return t.typed(name, _integer(cleaned, "int"), cleaned)
 
     end_text = blank_to_null(t.src("end_date"))
-    return raw.select(
+    return t.select(
         t.typed("chapter", cut(t.src("chapter"), 1)),
         t.typed("chapter_name", cut(t.src("chapter_name"), 16)),
         blank_int("section_number"),
@@ -187,3 +199,43 @@ TYPERS = {
     "md_exchange_rate_d": type_rates,
     "md_ledger_account_s": type_ledger,
 }
+
+# Repeated keys of these tables are no fault: their rows collapse to one per key.
+COLLAPSING = {"md_exchange_rate_d"}
+
+
+def examine(raw: DataFrame, table: str) -> DataFrame:
+    """The typed rows of a delivery with their faults.
+
+    Adds ``row_text`` (the delivered values joined by ``;``), ``faults`` (column
+    and delivered value of everything the strict load would reject) and
+    ``repeated`` (whether several rows carry the row's key).
+    """
+    spec = schemas.TYPED[table]
+    rows = TYPERS[table](raw, strict=None)
+    checked = [c for c in spec.columns if isinstance(rows.schema[c].dataType, StructType)]
+    typed = [F.col(f"{c}.typed").alias(c) if c in checked else F.col(c) for c in spec.columns]
+    rows = rows.select(*typed, "row_text", F.array_compact(F.array(*[F.col(f"{c}.fault") for c in checked])).alias("faults"))
+    if not spec.key or table in COLLAPSING:
+        return rows.withColumn("repeated", F.lit(False))
+    whole = rows.dropna(subset=list(spec.key))
+    several = whole.groupBy(*spec.key).count().where("count > 1").select(*spec.key, F.lit(True).alias("repeated"))
+    return rows.join(several, list(spec.key), "left").select(
+        *spec.columns, "row_text", "faults", F.coalesce("repeated", F.lit(False)).alias("repeated")
+    )
+
+
+def good_rows(examined: DataFrame, table: str) -> DataFrame:
+    """The rows without faults, as the table's load stores them."""
+    rows = examined.where((F.size("faults") == 0) & ~F.col("repeated")).select(*schemas.TYPED[table].columns)
+    return one_rate_per_key(rows) if table == "md_exchange_rate_d" else rows
+
+
+def bad_rows(examined: DataFrame, table: str) -> DataFrame:
+    """One row per faulty row and fault, with its reason."""
+    none = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
+    values = F.transform("faults", lambda f: F.struct(f["column_name"], f["value"], F.lit("bad value")))
+    key = F.when(F.col("repeated"), F.array(F.struct(none["column_name"], none["value"], F.lit("repeated key"))))
+    kind = "array<struct<column_name string, value string, reason string>>"
+    faults = F.concat(values.cast(kind), F.coalesce(key, F.array()).cast(kind))
+    return examined.select(F.lit(table).alias("table_name"), "row_text", F.inline(faults))

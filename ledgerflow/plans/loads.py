@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +81,23 @@ def conform_tables(w: Warehouse, log: AuditLog, raws: Mapping[str, DataFrame]) -
     return w.spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def quarantine_load(w: Warehouse, log: AuditLog, deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """Load the good rows of each delivery and set the bad ones aside.
+
+    Bad rows are stored in ``logs.etl_bad_row``, replacing those of the load
+    before, ahead of any typed table: no row is lost if the job stops between.
+    Each table's load is one audited run with the number of rows loaded.
+    Returns the bad rows, one per fault.
+    """
+    examined = {table: conform.examine(raw, table) for table, raw in deliveries.items()}
+    faults = [conform.bad_rows(rows, table) for table, rows in examined.items()]
+    w.replace(reduce(DataFrame.unionByName, faults), "logs.etl_bad_row")
+    for table, rows in examined.items():
+        good, write = conform.good_rows(rows, table), w.replace if table == "ft_posting_f" else w.upsert
+        log.audited("raw_to_ds", f"load_ds_{table}", partial(write, good, f"ds.{table}"), {"table": table})
+    return w.read("logs.etl_bad_row")
+
+
 def _conform_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
     w, log = _fresh(spark, f"conform-{table}")
     conform_table(w, log, Extracts(spark, folder).raw(table), table)

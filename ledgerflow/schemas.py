@@ -133,3 +133,8 @@ RUN_LOG = TableSpec(
             ("end_time", TimestampType())),
     key=("log_id",),
 )
+# Rows that a load set aside, one per fault.
+BAD_ROWS = TableSpec(
+    "etl_bad_row",
+    _struct(("table_name", S), ("row_text", S), ("column_name", S), ("value", S), ("reason", S)),
+)

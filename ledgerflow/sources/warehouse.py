@@ -41,6 +41,7 @@ LAYER_OF = {
     "dm.dm_account_balance_f": ("dm", schemas.BALANCE_MART.name, schemas.BALANCE_MART),
     "dm.dm_f101_round_f": ("dm", schemas.F101.name, schemas.F101),
     "dm.dm_f101_round_f_v2": ("dm", schemas.F101_COPY.name, schemas.F101_COPY),
+    "logs.etl_bad_row": ("logs", schemas.BAD_ROWS.name, schemas.BAD_ROWS),
     "logs.etl_log_event": ("logs", schemas.AUDIT_EVENTS.name, schemas.AUDIT_EVENTS),
 }
 
