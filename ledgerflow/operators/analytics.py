@@ -143,6 +143,33 @@ def fx_revaluation(month_end_balances: DataFrame, accounts: DataFrame, rates: Da
     )
 
 
+def revaluation_entries(month_end_balances: DataFrame, accounts: DataFrame, rates: DataFrame, start: date,
+                        end: date) -> DataFrame:
+    """The entries that carry foreign-currency accounts at each month end's rate.
+
+    All entries up to a revalued month end add up to the revalued balance minus
+    the rouble balance.  An entry is therefore what that gap grew by since the
+    last revalued month end; months without a rate are made up for by the next.
+    """
+    latest = latest_account_version(accounts, ["currency_code", "currency_rk", "char_type"]).where(
+        ~is_local(F.col("currency_code")))
+    priced = rate_calendar(rates, start, end).where("reduced_cource IS NOT NULL")
+    rows = (
+        month_end_balances.where("balance_out IS NOT NULL")
+        .join(latest, "account_rk")
+        .join(broadcast_if_small(priced), ["currency_rk", "on_date"])
+        .withColumn("revalued_rub", convert(F.col("balance_out"), F.col("reduced_cource")))
+        .withColumn("gap", money(F.col("revalued_rub") - F.col("balance_out_rub")))
+    )
+    before = F.coalesce(F.lag("gap").over(Window.partitionBy("account_rk").orderBy("on_date")), zero())
+    entries = rows.withColumn("booked", before).withColumn("entry_rub", money(F.col("gap") - F.col("booked")))
+    raises = (F.col("entry_rub") > 0) == (F.col("char_type") == ASSET)
+    return entries.where("entry_rub != 0").select(
+        "on_date", "account_rk", "currency_rk", money(F.col("balance_out_rub") + F.col("booked")).alias("carried_rub"),
+        "revalued_rub", "entry_rub", F.when(raises, "debit").otherwise("credit").alias("side"),
+    )
+
+
 def average_daily_balance(runs: DataFrame, start: date, end: date) -> DataFrame:
     """Average end-of-day balance per account and calendar month, rounded to 8 places.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FINAL = ("SUCCESS", "FAILED")
@@ -43,17 +43,40 @@ def run_log(events: DataFrame) -> DataFrame:
     )
 
 
+def decisive_events(events: DataFrame) -> DataFrame:
+    """The events that decide a run's row in ``run_log``, at most three per run.
+
+    ``run_log`` gives the same rows for them as for all events, and so it does
+    when they are mixed with other events or with themselves again.
+    """
+    event = F.struct(*events.columns)
+    status = F.col("status")
+    chosen = events.groupBy("log_id").agg(
+        F.array(
+            F.max_by(event, F.struct((status == "STARTED").alias("started"), (-F.unix_micros("event_time")).alias("early"))),
+            F.min_by(event, F.col("event_time")),
+            F.max_by(event, F.when(status.isin(*FINAL), F.struct("event_time", (status == "FAILED").alias("failed")))),
+        ).alias("_events")
+    )
+    return chosen.select(F.inline(F.array_distinct(F.array_compact("_events"))))
+
+
 def load_gaps(runs: DataFrame, process: str, steps: Sequence[str], start: date, end: date) -> DataFrame:
     """Per step, the days of ``[start, end]`` that no run loaded or whose last run did not succeed.
 
-    A run loads the day that its parameter ``on_date`` names.  The last run is
-    the one that started last.  ``last_success`` is the end of the latest
+    A run loads the day that its parameter ``on_date`` names, or all days from
+    ``start_date`` to ``end_date``.  The last run is the one that started last.  ``last_success`` is the end of the latest
     successful run, if there was one.
     """
-    text = F.get_json_object("details", "$.on_date")
-    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
-    loads = runs.where((F.col("process_name") == process) & F.col("step_name").isin(*steps)).withColumn("on_date", day)
-    last = loads.where("on_date IS NOT NULL").groupBy("step_name", "on_date").agg(
+    def parameter(name: str) -> Column:
+        text = F.get_json_object("details", f"$.{name}")
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+    first = F.greatest(F.coalesce(parameter("on_date"), parameter("start_date")), F.lit(start))
+    final = F.least(F.coalesce(parameter("on_date"), parameter("end_date")), F.lit(end))
+    known = parameter("on_date").isNotNull() | (parameter("start_date").isNotNull() & parameter("end_date").isNotNull())
+    loads = runs.where((F.col("process_name") == process) & F.col("step_name").isin(*steps)).where(known & (first <= final))
+    last = loads.withColumn("on_date", F.explode(F.sequence(first, final))).groupBy("step_name", "on_date").agg(
         F.max_by("status", F.struct("start_time", "log_id")).alias("last_status"),
         F.max(F.when(F.col("status") == "SUCCESS", F.col("end_time"))).alias("last_success"),
     )

@@ -171,6 +171,24 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return sums.where("change != 'changed' OR " + " OR ".join(f"{c} != 0" for c in changes))
 
 
+def copy_differences(report: DataFrame, copy: DataFrame) -> DataFrame:
+    """Every figure in which a copy of the report differs from it.
+
+    One row per report line and ``measure``; a line that one side lacks is
+    listed with all its measures.  NULLs in the key are equal to each other.
+    """
+    def figures(rows: DataFrame, in_copy: bool) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
+        return rows.select(*REPORT_KEY, F.lit(in_copy).alias("in_copy"), F.inline(values))
+
+    sides = figures(report, False).unionByName(figures(copy, True)).groupBy(*REPORT_KEY, "measure").agg(
+        F.max(F.when(~F.col("in_copy"), F.col("value"))).alias("report_value"),
+        F.max(F.when(F.col("in_copy"), F.col("value"))).alias("copy_value"),
+        (F.min("in_copy") != F.max("in_copy")).alias("on_both"),
+    )
+    return sides.where("NOT on_both OR NOT report_value <=> copy_value").drop("on_both")
+
+
 def first_order_rollup(report: DataFrame, ledger: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
     """Form 101 rolled up to chapter and three-digit first-order account.
 

@@ -56,6 +56,13 @@ def fx_revaluation_month_end(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fx_revaluation(bal, x.accounts, x.rates, YEAR_START, YEAR_END)
 
 
+def revaluation_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries to book at each month end so that foreign accounts carry their balance at that day's rate."""
+    x = Extracts(spark, folder)
+    bal = balances_of(x, days=month_ends(YEAR_START, YEAR_END))
+    return analytics.revaluation_entries(bal, x.accounts, x.rates, YEAR_START, YEAR_END)
+
+
 def average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Average end-of-day balance per account and month."""
     return analytics.average_daily_balance(runs_of(Extracts(spark, folder)), YEAR_START, YEAR_END)

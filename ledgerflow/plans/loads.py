@@ -225,6 +225,11 @@ def import_f101(c: Close, path: str) -> int:
                            {"file": path})
 
 
+def check_f101_copy(c: Close) -> DataFrame:
+    """Every figure in which the imported copy differs from the stored reports."""
+    return report.copy_differences(c.stored_report(), c.w.read("dm.dm_f101_round_f_v2"))
+
+
 def f101_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Close the year, export the stored reports and return the file's lines."""
     c = close_year_into(spark, folder, "f101-export")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 from ledgerflow import schemas
-from ledgerflow.operators import audit, lookup, report
+from ledgerflow.operators import analytics, audit, lookup, report
 from ledgerflow.plans import loads, marts
 from ledgerflow.plans.pipeline import YEAR_END, YEAR_START
 
@@ -57,6 +57,8 @@ def test_load_gaps(spark):
         run(1, "SUCCESS", "2018-01-01", 1),
         run(2, "SUCCESS", "2018-01-02", 1), run(3, "FAILED", "2018-01-02", 2),
         run(4, "STARTED", "2018-01-03", 5), run(5, "SUCCESS", "2018-01-03", 5),
+        (8, "marts", "period", "SUCCESS", '{"start_date": "2017-12-30", "end_date": "2018-01-03"}', datetime(2018, 2, 1, 3),
+         datetime(2018, 2, 1, 4)),
         run(6, "SUCCESS", "2018-01-4", 1), run(7, "SUCCESS", "2018-01-04", 1, "other"),
     ]
     runs = spark.createDataFrame(rows, "log_id long, process_name string, step_name string, status string, "
@@ -66,6 +68,8 @@ def test_load_gaps(spark):
         ("turnover", date(2018, 1, 2), "FAILED", datetime(2018, 2, 1, 1, 30)),
         ("turnover", date(2018, 1, 4), None, None),
     ]
+    gaps = audit.load_gaps(runs, "marts", ["period"], date(2018, 1, 1), date(2018, 1, 4))
+    assert [row["on_date"] for row in gaps.collect()] == [date(2018, 1, 4)]
 
 
 def test_report_changes(spark):
@@ -81,6 +85,43 @@ def test_report_changes(spark):
     assert got == [("2", "changed", D(2)), ("3", "removed", D(0)), ("4", "added", D(1))]
 
 
+def test_copy_differences(spark):
+    period = (date(2018, 1, 1), date(2018, 1, 31))
+
+    def rows(*lines):
+        columns = ["from_date date, to_date date, chapter string, ledger_account string, characteristic string",
+                   *[f"{m} decimal(23,8)" for m in schemas.MEASURES]]
+        return spark.createDataFrame([(*period, chapter, ledger, A, D(v), *[D(0)] * 11) for chapter, ledger, v in lines],
+                                     ", ".join(columns))
+
+    own = rows((None, "1", "1.005"), (A, "2", 5), (A, "3", 0))
+    assert report.copy_differences(own, own).isEmpty()
+    found = report.copy_differences(own, rows((A, "2", 5), (None, "1", "1.01"), (A, "4", 2))).collect()
+    by_line = {}
+    for row in found:
+        by_line.setdefault(row["ledger_account"], {})[row["measure"]] = (row["report_value"], row["copy_value"])
+    assert by_line.pop("1") == {"balance_in_rub": (D("1.005"), D("1.01"))}
+    assert by_line == {"3": {m: (D(0), None) for m in schemas.MEASURES},
+                       "4": {m: (None, D(2) if m == "balance_in_rub" else D(0)) for m in schemas.MEASURES}}
+
+
+def test_revaluation_entries(spark):
+    """Two months with a rate and one without; an asset and a liability of 10 and 100 units."""
+    ends = [date(2018, 1, 31), date(2018, 2, 28), date(2018, 3, 31)]
+    balances = spark.createDataFrame(
+        [(day, account, D(units), D(rub)) for account, units in ((1, 10), (2, 100)) for day, rub in zip(ends, (500, 500, 520))],
+        schemas.BALANCE_MART.schema)
+    accounts = spark.createDataFrame(
+        [(date(2017, 1, 1), date(2999, 12, 31), account, "4" * 20, kind, 7, "840") for account, kind in ((1, A), (2, "П"))],
+        schemas.ACCOUNTS.schema)
+    rates = spark.createDataFrame([(ends[0], ends[0], 7, D(60), "840"), (ends[2], None, 7, D(55), "840")], schemas.RATES.schema)
+    entries = analytics.revaluation_entries(balances, accounts, rates, date(2018, 1, 1), date(2018, 12, 31))
+    assert sorted(tuple(row)[:2] + tuple(row)[3:] for row in entries.collect()) == [
+        (ends[0], 1, D(500), D(600), D(100), "debit"), (ends[0], 2, D(500), D(6000), D(5500), "credit"),
+        (ends[2], 1, D(620), D(550), D(-70), "credit"), (ends[2], 2, D(6020), D(5500), D(-520), "debit"),
+    ]
+
+
 def test_restated_year_differs_by_the_listed_changes(spark, small):
     changes = loads.restate_year(spark, small).cache()
     before = marts.close_year(spark, small, YEAR_START, YEAR_END)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal as D
 
+from pyspark.errors import StreamingQueryException
+
 from ledgerflow import schemas
 from ledgerflow.operators import marts
 from ledgerflow.operators.conform import type_postings
@@ -47,7 +49,7 @@ def test_stream_turnover_equals_batch_and_survives_a_replayed_batch(spark):
     root = new_work_folder(spark, "test-stream")
     src = f"{root}/source"
     acc, rates = _accounts_and_rates(spark)
-    log = ts.turnover_log(spark, root)
+    log = ts.turnover_log(spark, root, every=1)
     sink = ts.TurnoverSink(log, acc, rates, Y0, Y1)
 
     class FailsAfterWriting:
@@ -112,11 +114,26 @@ def test_stream_run_log_equals_batch(spark):
         [(1, "p", "s", "STARTED", None, None, None, t(2018, 1, 1, 10))],
     ]
     _write_batches(spark, src, batches, schemas.AUDIT_EVENTS.schema)
-    log = run_log_stream.log_of_runs(spark, root)
-    stream = spark.readStream.schema(schemas.AUDIT_EVENTS.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    run_log_stream.start_run_log_stream(stream, log, f"{root}/checkpoint").awaitTermination()
+    log = run_log_stream.log_of_runs(spark, root, every=2)
+
+    class StopsAfterMerging:
+        """Ends the job in the last batch, after its rows were written and the log was merged."""
+
+        def write(self, rows, batch_id):
+            log.write(rows, batch_id)
+            if batch_id == 2:
+                raise RuntimeError("stopped before the batch was committed")
+
+    for sink in (StopsAfterMerging(), log):
+        stream = spark.readStream.schema(schemas.AUDIT_EVENTS.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        try:
+            run_log_stream.start_run_log_stream(stream, sink, f"{root}/checkpoint").awaitTermination()
+        except StreamingQueryException:
+            assert sink is not log
+    assert [folder.rsplit("/", 1)[-1] for folder in log.folders()] == ["until=1", "batch_id=2"]
+    runs = run_log_stream.current_runs(log)
     everything = spark.createDataFrame([r for b in batches for r in b], schemas.AUDIT_EVENTS.schema)
-    assert _rows(log.current()) == _rows(run_log(everything))
-    got = {r["log_id"]: r for r in log.current().collect()}
+    assert _rows(runs) == _rows(run_log(everything))
+    got = {r["log_id"]: r for r in runs.collect()}
     assert got[1]["status"] == "SUCCESS" and got[1]["start_time"] == t(2018, 1, 1, 10)
     assert got[2]["status"] == "STARTED" and got[2]["end_time"] is None
