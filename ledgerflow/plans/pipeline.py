@@ -39,6 +39,10 @@ class StoredInputs:
     def postings(self) -> DataFrame:
         return self.w.read("ds.ft_posting_f")
 
+    def postings_of(self, start: date, end: date) -> DataFrame:
+        """The postings of ``[start, end]``, read without those of other months."""
+        return self.w.read_period("ds.ft_posting_f", start, end)
+
     @property
     def snapshots(self) -> DataFrame:
         return self.w.read("ds.ft_balance_f")
@@ -76,7 +80,7 @@ class Close:
         )
 
     def turnover(self, start: date, end: date) -> int:
-        rows = marts.account_turnover(self.inputs.postings, self.inputs.accounts, self.inputs.rates, start, end)
+        rows = marts.account_turnover(self.inputs.postings_of(start, end), self.inputs.accounts, self.inputs.rates, start, end)
         return self.audit.audited(
             PROCESS, "load_dm_account_turnover_f",
             lambda: self.w.replace_slices(rows, TURNOVER, days_between(start, end)),

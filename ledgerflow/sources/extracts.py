@@ -6,9 +6,11 @@ An extract folder holds the six ledger tables as delivered (text columns,
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import conform
 
@@ -34,6 +36,9 @@ class Extracts:
     def postings(self) -> DataFrame:
         return conform.type_postings(self.raw("ft_posting_f"))
 
+    def postings_of(self, start: date, end: date) -> DataFrame:
+        return self.postings.where(F.col("oper_date").between(F.lit(start), F.lit(end)))
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return conform.type_balances(self.raw("ft_balance_f"))

@@ -57,8 +57,9 @@ SLICES = {
     "dm.dm_f101_round_f": ("from_date", "to_date"),
 }
 
-# Typed postings are stored by day, so that a close reads only its own days.
-DAY_OF = {"ds.ft_posting_f": "oper_date"}
+# Typed postings are stored by month and sorted by day, so that a close reads only its own months and, by
+# the ranges that Parquet keeps of each block of rows, little more than its own days.
+MONTHS_OF = {"ds.ft_posting_f": "oper_date"}
 # Tables that grow with the bank are stored in so many buckets of their key.
 BUCKETS = {"ds.ft_balance_f": 32, "ds.md_account_d": 32}
 
@@ -165,7 +166,7 @@ class Warehouse:
         return max([int(name) for name in names if name.isdigit()], default=0)
 
     def parts(self, table: str) -> dict[str, str]:
-        """The data folders of the current version: one per bucket, or one for the whole table."""
+        """The data folders of the current version: one per bucket or month, or one for the whole table."""
         version = self.version(table)
         return json.loads(fs.read_text(self.spark, f"{self.path(table)}/_versions/{version:09}")) if version else {}
 
@@ -184,6 +185,12 @@ class Warehouse:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)
 
+    def read_period(self, table: str, start: date, end: date) -> DataFrame:
+        """The rows dated in ``[start, end]`` of a table that is stored by month; other months are not read."""
+        months = (start.isoformat()[:7], end.isoformat()[:7])
+        parts = [folder for month, folder in self.parts(table).items() if months[0] <= month <= months[1]]
+        return self._read_parts(table, parts).where(F.col(MONTHS_OF[table]).between(F.lit(start), F.lit(end)))
+
     def _publish(self, table: str, before: int, parts: dict[str, str]) -> None:
         """Make ``parts`` the version after ``before``; fails if another load did so first."""
         folder = f"{self.path(table)}/_versions"
@@ -200,15 +207,16 @@ class Warehouse:
         """Write rows to a new data folder; returns its parts."""
         name = f"data-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path(table)}/{name}"
-        if table in BUCKETS:
-            df.write.partitionBy("bucket").parquet(folder)
+        if table in MONTHS_OF:
+            day = F.col(MONTHS_OF[table])
+            df = df.withColumn("month", F.date_format(day, "yyyy-MM")).hint("rebalance", F.col("month"))
+            df = df.sortWithinPartitions("month", day)
+        if table in BUCKETS or table in MONTHS_OF:
+            by = "bucket" if table in BUCKETS else "month"
+            df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(by).parquet(folder)
             found = [file.rstrip("/").rsplit("/", 1)[-1] for file in fs.list_files(self.spark, folder)]
-            return {part.split("=")[1]: f"{name}/{part}" for part in found if part.startswith("bucket=")}
-        if table in DAY_OF:
-            df = df.hint("rebalance", F.col(DAY_OF[table]))
-            df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(DAY_OF[table]).parquet(folder)
-        else:
-            df.write.parquet(folder)
+            return {part.split("=")[1]: f"{name}/{part}" for part in found if part.startswith(f"{by}=")}
+        df.write.parquet(folder)
         return {"": name}
 
     def replace(self, df: DataFrame, table: str) -> int:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import marts
 from ledgerflow.operators.audit import run_log
 from ledgerflow.plans.marts import close_period, rerun_close
-from ledgerflow.plans.pipeline import Close
+from ledgerflow.plans.pipeline import Close, StoredInputs
 from ledgerflow.session import new_work_folder
 from ledgerflow.sources import fs
 from ledgerflow.sources.extracts import Extracts
@@ -91,17 +90,20 @@ def test_lost_data_is_an_error_and_so_is_a_second_writer(spark):
         w._publish("raw.md_account_d", 0, {})
 
 
-def test_one_day_of_turnover_reads_one_day_of_postings(spark, small):
+def test_one_day_reads_one_month_of_postings_sorted_by_day(spark, small):
     w, day = Warehouse(spark, new_work_folder(spark, "test-days")), date(2018, 3, 15)
     typed = Extracts(spark, small).postings
     w.replace(typed, "ds.ft_posting_f")
     stored = w.read("ds.ft_posting_f")
     assert stored.exceptAll(typed).isEmpty() and typed.exceptAll(stored).isEmpty()
-    folder = f"{w.path('ds.ft_posting_f')}/{w.parts('ds.ft_posting_f')['']}"
-    assert any(file.endswith("oper_date=2018-03-15") for file in fs.list_files(spark, folder))
-    plan = marts.native_turnover(stored, day, day)._jdf.queryExecution().executedPlan().toString()
-    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert "oper_date" in filters and "2018-03-15" in filters
+    one_day = StoredInputs(w).postings_of(day, day)
+    assert {path.split("/")[-2] for path in one_day.inputFiles()} == {"month=2018-03"}
+    assert one_day.exceptAll(typed.where(F.col("oper_date") == day)).isEmpty() and not one_day.isEmpty()
+    # The filter reaches Parquet, which skips blocks of rows by their range of days.
+    assert "GreaterThanOrEqual(oper_date,2018-03-15)" in one_day._jdf.queryExecution().executedPlan().toString()
+    march = w.read_period("ds.ft_posting_f", date(2018, 3, 1), date(2018, 3, 31)).coalesce(1)
+    days = [row["oper_date"] for row in march.collect()]
+    assert days == sorted(days)
 
 
 def test_a_large_day_is_written_by_several_tasks(spark):
