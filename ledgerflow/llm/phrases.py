@@ -185,9 +185,9 @@ def count_phrases(texts: DataFrame, longest: int, parts: Frequent | None, least:
                 yield from language_stripes(lang, ids, np.concatenate(texts_of_lang), longest, parts)
 
     keys = ["lang", "length", "part"]
-    entries = """flatten(transform(split(stripes, '\\n'), line -> transform(
-        arrays_zip(split(split(line, '\\t')[1], ' '), split(split(line, '\\t')[2], ' ')),
-        next -> struct(split(line, '\\t')[0] AS prefix, next.`0` AS word, CAST(next.`1` AS BIGINT) AS n))))"""
+    entries = """flatten(transform(transform(split(stripes, '\\n'), line -> split(line, '\\t')), stripe ->
+        transform(arrays_zip(split(stripe[1], ' '), split(stripe[2], ' ')),
+        next -> struct(stripe[0] AS prefix, next.`0` AS word, CAST(next.`1` AS BIGINT) AS n))))"""
     return (
         texts.mapInArrow(build, STRIPES)
         .repartition(*keys)
