@@ -10,6 +10,7 @@ from datetime import date
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.dates import days_between
@@ -53,6 +54,9 @@ class Inputs:
                                  (30114, date(2050, 12, 31)), (30220, None))]
         self.ledger = spark.createDataFrame(chart, schemas.LEDGER.schema)
 
+    def postings_of(self, start, end):
+        return self.postings.where(F.col("oper_date").between(start, end))
+
 
 @pytest.fixture(scope="module")
 def inputs(spark):
