@@ -30,8 +30,8 @@ LATIN_PRE_TOKEN = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+"
 )
 NOT_LATIN = re.compile(rf"[^\x00-\x1B\x20-\x7E{LATIN}]")
-# A Python worker remembers so many encoded pre-tokens of up to so many characters, about 20 MB, then starts afresh.
-REMEMBERED, LONGEST_REMEMBERED = 100_000, 32
+# A Python worker remembers so many encoded pre-tokens of up to so many characters, about 80 MB, then starts afresh.
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 32
 # Rows encoded at a time, so that the ids of few texts are held beside the texts.
 ROWS = 200
 
