@@ -85,6 +85,7 @@ def test_stream_balances_count_postings_of_any_lateness_and_survive_a_restart(sp
     turnover = ts.TurnoverSink(ts.turnover_log(spark, root), acc, rates, Y0, Y1)
     sink = ts.BalanceSink(turnover, ts.balance_log(spark, root), acc, seed, Y0, Y1)
     sink.initial()
+    assert sink.balances.rows(-1).count() == 2  # one row per account, not one per day
     # Made-up postings: 45 and 60 days late, and one before the year.
     batches = [
         [("01-06-2018", 1, 2, "10", "10")],
