@@ -7,7 +7,8 @@ from datetime import date
 
 import pytest
 
-from ledgerflow.operators import checks, marts, report
+from ledgerflow import schemas
+from ledgerflow.operators import checks, lookup, marts, report
 from ledgerflow.operators import analytics
 from ledgerflow.plans.marts import balances_of, turnover_of
 from ledgerflow.sources.extracts import Extracts
@@ -66,3 +67,10 @@ def test_typed_table_filters_reach_the_scan(spark, tmp_path):
 def test_top_accounts_rank_within_partitions_first(x):
     text = plan_text(analytics.top_accounts_by_turnover(turnover_of(x), 10))
     assert text.count("Window") >= 2
+
+
+def test_days_are_laid_out_after_all_sorting(x):
+    """The rows of accounts times days are neither sorted nor shuffled to compute balances."""
+    for balances in (balances_of(x), marts.account_balance_as_of(x.accounts, None, turnover_of(x), Y0, Y1)):
+        above = plan_text(balances).split("Sort")[0]
+        assert "Generate" in above and "Exchange" not in above.split("Generate")[0]

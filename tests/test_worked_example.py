@@ -161,3 +161,10 @@ def test_as_of_balances_follow_validity(spark):
     assert len(got) == 31 + 28
     assert got[date(2018, 1, 9)] == 0 and got[date(2018, 1, 10)] == 10
     assert got[date(2018, 2, 10)] == 6 and got[date(2018, 2, 28)] == 6
+
+
+def test_movement_before_the_first_version_gives_no_balance(spark):
+    acc = spark.createDataFrame([(date(2018, 1, 3), date(2018, 1, 4), 1, "1", "А", 1, "643")], schemas.ACCOUNTS.schema)
+    t = spark.createDataFrame([(date(2018, 1, d), 1, D(0), D(0), D(d), D(d)) for d in (1, 4, 5)], schemas.TURNOVER.schema)
+    b = marts.account_balance_as_of(acc, None, t, date(2018, 1, 1), date(2018, 1, 6))
+    assert sorted((r.on_date.day, r.balance_out) for r in b.collect()) == [(3, D(0)), (4, D(4))]
