@@ -35,19 +35,16 @@ def account_version_on(
     """``keys`` (with ``account_rk`` and a ``day`` column) plus the account
     version in force that day; the version columns are NULL when none is.
 
-    An equi-join on ``account_rk`` with the interval as a residual condition:
-    each row meets only the versions of its own account.
+    ``keys`` holds each account and day once.  An account's versions are few and
+    meet its days as one array, so no row is multiplied and the days, which grow
+    with the postings, are never sorted; only the versions are held in memory.
     """
-    v = accounts.select(
-        F.col("account_rk").alias("_acc"),
-        F.col("data_actual_date").alias("_start"),
-        F.col("data_actual_end_date").alias("_end"),
-        *columns,
-    )
-    cond = (F.col("account_rk") == F.col("_acc")) & valid_on(F.col(day), F.col("_start"), F.col("_end"))
-    joined = keys.join(v, cond, "left").drop("_acc")
-    picked = latest_per_key(joined, ["account_rk", day], ["_start", "_end", *columns])
-    return picked.drop("_start", "_end")
+    version = F.struct(F.col("data_actual_date").alias("_start"), F.col("data_actual_end_date").alias("_end"), *columns)
+    versions = accounts.groupBy(F.col("account_rk").alias("_acc")).agg(F.collect_list(version).alias("_versions"))
+    in_force = F.array_max(F.filter("_versions", lambda v: valid_on(F.col(day), v["_start"], v["_end"])))
+    joined = keys.join(versions.hint("shuffle_hash"), F.col("account_rk") == F.col("_acc"), "left")
+    picked = joined.withColumn("_version", in_force)
+    return picked.select(*keys.columns, *[F.col("_version")[c].alias(c) for c in columns])
 
 
 def account_history(accounts: DataFrame) -> DataFrame:

@@ -74,3 +74,10 @@ def test_days_are_laid_out_after_all_sorting(x):
     for balances in (balances_of(x), marts.account_balance_as_of(x.accounts, None, turnover_of(x), Y0, Y1)):
         above = plan_text(balances).split("Sort")[0]
         assert "Generate" in above and "Exchange" not in above.split("Generate")[0]
+
+
+def test_days_of_an_account_are_not_sorted_to_find_its_version(spark):
+    keys = spark.createDataFrame([(1, date(2018, 1, 1))], "account_rk long, on_date date")
+    accounts = spark.createDataFrame([], schemas.ACCOUNTS.schema)
+    text = plan_text(lookup.account_version_on(keys, accounts))
+    assert "Window" not in text and "SortMergeJoin" not in text
