@@ -158,11 +158,18 @@ def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def shared_regions(nodes: DataFrame) -> DataFrame:
-    """One row per node and ``region`` for the regions that hold several nodes."""
+    """One row per node and ``region`` for the regions that hold several nodes.
+
+    Near-copies meet in many regions.  Of regions with the same nodes one is
+    enough, as it brings the same pairs together.
+    """
     # Shuffled once: counting the members and finding them again both read this exchange.
     placed = nodes.withColumn("region", F.explode("regions")).drop("regions").repartition("region")
-    shared = placed.groupBy("region").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a < _b")
-    return placed.join(shared.select("region"), "region")
+    held = [F.min("node").alias("_a"), F.max("node").alias("_b"), F.count("node").alias("_n"),
+            F.bit_xor(F.xxhash64("node")).alias("_nodes")]
+    shared = placed.groupBy("region").agg(*held).where("_a < _b")
+    distinct = shared.groupBy("_a", "_b", "_n", "_nodes").agg(F.min("region").alias("region"))
+    return placed.join(distinct.select("region"), "region")
 
 
 def connect(members: DataFrame, sets: DataFrame) -> DataFrame:

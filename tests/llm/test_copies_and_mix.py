@@ -67,6 +67,12 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset()
 
 
+def test_regions_with_the_same_nodes_count_once(spark):
+    regions = [(1, [10, 11, 12, 13]), (2, [10, 11, 12, 14]), (3, [12, 15])]
+    found = near_copies.shared_regions(spark.createDataFrame(regions, "node long, regions array<long>"))
+    assert {(r["region"], r["node"]) for r in found.collect()} == {(10, 1), (10, 2), (12, 1), (12, 2), (12, 3)}
+
+
 def test_near_copies_match_all_pairs(documents):
     rows = corpus()
     sets = {doc_id: shingles(text) for doc_id, text in rows}
