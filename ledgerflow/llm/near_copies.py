@@ -25,6 +25,8 @@ NARROW = (190, 10)
 # Outlines are bits that agree in half of the places where documents differ.  Similar documents
 # differ in about 154 of 1,536, and in more than this many with probability below 1e-6.
 OUTLINE_LONGS, MOST_UNLIKE = 24, 212
+# Shingles fall into 64 times so many classes; see ``odd_classes``.
+CLASS_LONGS = 8
 # Ids pass a filter of one bit each out of this many: 4 MB, whatever the number of ids.
 FILTER_BITS = 2**25
 # Pivots are tried while more pairs than this many times the documents are undecided.
@@ -64,6 +66,17 @@ def outline(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def odd_classes(shingles: np.ndarray) -> np.ndarray:
+    """One bit per class of shingles: whether an odd number of them is in the set.
+
+    Each shingle that only one of two sets holds changes one bit, so the sets
+    differ in at least as many shingles as bits.
+    """
+    classes = (shingles >> np.uint64(32)) % np.uint64(64 * CLASS_LONGS)
+    odd = np.bincount(classes.astype(np.int64), minlength=64 * CLASS_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def similar(common: Column, a: Column, b: Column) -> Column:
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
@@ -103,14 +116,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
             rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), regions))
         return pd.DataFrame(rows, columns=["n_shingles", "set_digest", "regions"])
 
-    @F.pandas_udf("shingles array<long>, regions array<long>, outline array<long>")
+    @F.pandas_udf("shingles array<long>, regions array<long>, outline array<long>, odd array<long>")
     def placed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             shingles = shingle_set(text)
             least = least_shingles(shingles, math.prod(NARROW))
-            rows.append((shingles.view(np.int64), region_keys(least, *NARROW), outline(least)))
-        return pd.DataFrame(rows, columns=["shingles", "regions", "outline"])
+            rows.append((shingles.view(np.int64), region_keys(least, *NARROW), outline(least), odd_classes(shingles)))
+        return pd.DataFrame(rows, columns=["shingles", "regions", "outline", "odd"])
 
     sketched = cut_lineage(docs.select("doc_id", sketch("text").alias("_s")).select("doc_id", "_s.*"))
     nodes = (
@@ -129,9 +142,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["doc_id"])
     )
     free_unused_files(spark)
-    nodes = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("size"), "regions", "outline")
-    members = cut_lineage(shared_regions(nodes.select("node", "regions")).join(nodes.drop("regions"), "node"))
-    stars = connect(members, sets.select("doc_id", "shingles"))
+    members = cut_lineage(shared_regions(sets.select(F.col("doc_id").alias("node"), "regions")).select("region", "node"))
+    marks = cut_lineage(sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("size"), "outline", "odd"))
+    stars = connect(members, marks, sets.select("doc_id", "shingles"))
     first = sketched.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
     component = first.join(stars, first["node"] == stars["a"], "left").select(
         "set_digest", F.coalesce("b", "node").alias("component_id")
@@ -172,19 +185,34 @@ def shared_regions(nodes: DataFrame) -> DataFrame:
     return placed.join(distinct.select("region"), "region")
 
 
-def connect(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Link the members of all regions; returns the stars of their components."""
+def connect(members: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Link the members of all regions; returns the stars of their components.
+
+    ``marks`` tells of each node what shows, without its shingles, that others are unlike it.
+    """
     stars = members.sparkSession.createDataFrame([], "a long, b long")
     attempt, undecided, done = 0, None, False
     while not done:
         free_unused_files(members.sparkSession)
-        stars, undecided, done = compare(members, sets, stars, attempt, undecided)
+        stars, undecided, done = compare(members, marks, sets, stars, attempt, undecided)
         attempt += 1
     return stars
 
 
+def can_link() -> str:
+    """The condition that the marked nodes ``p`` and ``q`` of a joined row may be similar."""
+    sizes_fit = f"100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)"
+
+    def differing(bits: str, longs: int) -> str:
+        return " + ".join(f"bit_count(p.{bits}[{i}] ^ q.{bits}[{i}])" for i in range(longs))
+
+    # So many shingles are in one of the sets only, at least; similar sets have few of them for their sizes.
+    apart = f"{100 + SIMILAR_PERCENT} * ({differing('odd', CLASS_LONGS)}) <= {100 - SIMILAR_PERCENT} * (p.size + q.size)"
+    return f"{sizes_fit} AND {apart} AND {differing('outline', OUTLINE_LONGS)} <= {MOST_UNLIKE}"
+
+
 def compare(
-    members: DataFrame, sets: DataFrame, stars: DataFrame, attempt: int, before: float | None
+    members: DataFrame, marks: DataFrame, sets: DataFrame, stars: DataFrame, attempt: int, before: float | None
 ) -> tuple[DataFrame, float, bool]:
     """Compare the open regions' members with one pivot each, or all of them if few pairs are undecided.
 
@@ -193,7 +221,7 @@ def compare(
     the number of undecided pairs found, and whether nothing is left to do.
     """
     labelled = members.join(stars, members["node"] == stars["a"], "left").select(
-        "region", "node", "size", "outline", F.coalesce("b", "node").alias("component")
+        "region", "node", F.coalesce("b", "node").alias("component")
     )
     parts = labelled.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
     open_regions = (
@@ -208,21 +236,23 @@ def compare(
         return stars, 0, True
     last = undecided <= FEW_PAIRS * rest.count() or (before is not None and undecided > 0.9 * before)
     if last:
-        others = rest
+        marked = rest.join(marks, "node")
+        near = marked.alias("p").join(marked.alias("q"), "region").where(
+            f"p.component != q.component AND p.node > q.node AND {can_link()}")
+        pairs = near.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
     else:
         # The same order of nodes in all regions, so that regions of one group choose the same pivot.
-        order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("_order"), "node", "size", "outline", "component")
-        others = rest.groupBy("region").agg(F.min(order).alias("_p")).select("region", "_p.*")
-    sizes_fit = f"100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)"
-    unlike = " + ".join(f"bit_count(p.outline[{i}] ^ q.outline[{i}])" for i in range(OUTLINE_LONGS))
-    can_link = f"p.component != q.component AND {sizes_fit} AND {unlike} <= {MOST_UNLIKE}"
-    pairs = (
-        rest.alias("p")
-        .join(others.alias("q"), "region")
-        .where(can_link + (" AND p.node > q.node" if last else ""))
-        .select(F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b"))
-        .distinct()
-    )
+        order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("_order"), "node", "component")
+        pivots = rest.groupBy("region").agg(F.min(order).alias("_p"))
+        met = rest.join(pivots, "region").where("component != _p.component").select(
+            F.greatest("node", "_p.node").alias("a"), F.least("node", "_p.node").alias("b")).distinct()
+        # Regions bring the same two nodes together many times; their marks are fetched once.
+        pairs = (
+            met.join(marks.alias("p"), F.col("a") == F.col("p.node"))
+            .join(marks.alias("q"), F.col("b") == F.col("q.node"))
+            .where(can_link())
+            .select("a", "b")
+        )
     return component_stars(cut_lineage(stars.union(links(pairs, sets)))), undecided, last
 
 

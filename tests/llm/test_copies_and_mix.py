@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import exact_copies, mixing, near_copies, repeats
@@ -73,6 +74,30 @@ def test_regions_with_the_same_nodes_count_once(spark):
     assert {(r["region"], r["node"]) for r in found.collect()} == {(10, 1), (10, 2), (12, 1), (12, 2), (12, 3)}
 
 
+def test_odd_classes_never_differ_more_than_the_sets():
+    draw = np.random.default_rng(3)
+    for size in (1, 30, 300, 3000):
+        both, one, other = np.split(draw.integers(0, 2**63, 3 * size, np.uint64), 3)
+        left, right = (near_copies.odd_classes(np.r_[both, own]) for own in (one, other))
+        bits = np.unpackbits((left ^ right).view(np.uint8)).sum()
+        assert 0 < bits <= 2 * size
+
+
+def test_texts_around_one_passage_are_not_compared_in_pairs(documents, monkeypatch):
+    passage = words(90, 7)
+    rows = [(i, " ".join(passage + words(14, 100 + i))) for i in range(40)]
+    compared, links = [], near_copies.links
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return links(pairs, sets)
+
+    monkeypatch.setattr(near_copies, "links", counted)
+    found = near_copies.near_copy_groups(documents(rows)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i) for i in range(40)}
+    assert sum(compared) < 100  # of 780 pairs, all with a similarity of 0.75
+
+
 def test_near_copies_match_all_pairs(documents):
     rows = corpus()
     sets = {doc_id: shingles(text) for doc_id, text in rows}
