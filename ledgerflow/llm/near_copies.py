@@ -31,6 +31,8 @@ CLASS_LONGS = 8
 FILTER_BITS = 2**25
 # Pivots are tried while more pairs than this many times the documents are undecided.
 FEW_PAIRS = 2
+# The first attempt takes one in so many regions: members of a large group share many, and a few join most of them.
+FIRST_SHARE = 8
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -191,10 +193,11 @@ def connect(members: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
     ``marks`` tells of each node what shows, without its shingles, that others are unlike it.
     """
     stars = members.sparkSession.createDataFrame([], "a long, b long")
+    places = cut_lineage(members.groupBy("node").agg(F.collect_list("region").alias("regions")))
     attempt, undecided, done = 0, None, False
     while not done:
         free_unused_files(members.sparkSession)
-        stars, undecided, done = compare(members, marks, sets, stars, attempt, undecided)
+        stars, undecided, done = compare(places, marks, sets, stars, attempt, undecided)
         attempt += 1
     return stars
 
@@ -212,40 +215,46 @@ def can_link() -> str:
 
 
 def compare(
-    members: DataFrame, marks: DataFrame, sets: DataFrame, stars: DataFrame, attempt: int, before: float | None
+    places: DataFrame, marks: DataFrame, sets: DataFrame, stars: DataFrame, attempt: int, before: float | None
 ) -> tuple[DataFrame, float, bool]:
     """Compare the open regions' members with one pivot each, or all of them if few pairs are undecided.
 
+    ``places`` has the regions of each node.  A region's pivot belongs to its
+    largest component, so that only the members outside are looked at again.
     ``before`` is the number of undecided pairs of the attempt before; all are
-    compared too when pivots no longer lower it much.  Returns the new stars,
-    the number of undecided pairs found, and whether nothing is left to do.
+    compared too when an attempt in all regions no longer lowers it much.  Returns the
+    new stars, the number of undecided pairs found, and whether nothing is left to do.
     """
-    labelled = members.join(stars, members["node"] == stars["a"], "left").select(
-        "region", "node", F.coalesce("b", "node").alias("component")
-    )
-    parts = labelled.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
-    open_regions = (
+    component = F.coalesce("b", "node").alias("component")
+    labelled = places.join(stars, places["node"] == stars["a"], "left").select("node", component, "regions")
+    placed = labelled.select("node", "component", F.explode("regions").alias("region"))
+    # The same order of nodes in all regions, so that regions of one group choose the same pivot.
+    order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("_order"), "node")
+    parts = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first"))
+    largest = F.struct((-F.col("n")).alias("_n"), "first", "component")
+    open_regions = cut_lineage(
         parts.groupBy("region")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        .select("region", ((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min(largest).alias("_p"))
+        .select("region", "n", ((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"),
+                F.col("_p.first.node").alias("pivot"), F.col("_p.component").alias("joined"))
         .where("pairs > 0")
     )
-    rest = cut_lineage(labelled.join(open_regions, "region"))
-    undecided = rest.select("region", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
+    undecided, held = open_regions.agg(F.sum("pairs"), F.sum("n")).first()
     if not undecided:
         return stars, 0, True
-    last = undecided <= FEW_PAIRS * rest.count() or (before is not None and undecided > 0.9 * before)
+    last = undecided <= FEW_PAIRS * held or (attempt > 1 and before is not None and undecided > 0.9 * before)
+    if not last and attempt == 0:
+        open_regions = open_regions.where(F.pmod(F.xxhash64("region"), F.lit(FIRST_SHARE)) == 0)
     if last:
-        marked = rest.join(marks, "node")
-        near = marked.alias("p").join(marked.alias("q"), "region").where(
-            f"p.component != q.component AND p.node > q.node AND {can_link()}")
-        pairs = near.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
+        marked = labelled.join(marks, "node").select("component", *marks.columns, F.explode("regions").alias("region"))
+        apart = marked.join(open_regions.select("region", "joined"), "region").where("component != joined")
+        # Two members outside the largest component meet twice; one of the times counts.
+        near = apart.alias("p").join(marked.alias("q"), "region").where(
+            f"p.component != q.component AND (q.component = p.joined OR p.node > q.node) AND {can_link()}")
+        pairs = near.select(F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b")).distinct()
     else:
-        # The same order of nodes in all regions, so that regions of one group choose the same pivot.
-        order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("_order"), "node", "component")
-        pivots = rest.groupBy("region").agg(F.min(order).alias("_p"))
-        met = rest.join(pivots, "region").where("component != _p.component").select(
-            F.greatest("node", "_p.node").alias("a"), F.least("node", "_p.node").alias("b")).distinct()
+        outside = placed.join(open_regions, "region").where("component != joined")
+        met = outside.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
         # Regions bring the same two nodes together many times; their marks are fetched once.
         pairs = (
             met.join(marks.alias("p"), F.col("a") == F.col("p.node"))

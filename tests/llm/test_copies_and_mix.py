@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import exact_copies, mixing, near_copies, repeats
 
@@ -98,6 +99,23 @@ def test_texts_around_one_passage_are_not_compared_in_pairs(documents, monkeypat
     assert sum(compared) < 100  # of 780 pairs, all with a similarity of 0.75
 
 
+def test_linked_members_of_a_region_are_not_looked_at_again(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(near_copies, "FEW_PAIRS", 0)
+    monkeypatch.setattr(near_copies, "FIRST_SHARE", 1)
+    monkeypatch.setattr(near_copies, "links", lambda pairs, sets: compared.append(pairs.count()) or pairs)
+    bits = [0] * near_copies.OUTLINE_LONGS, [0] * near_copies.CLASS_LONGS
+    members = spark.createDataFrame([(7, node) for node in range(21)], "region long, node long")
+    marks = spark.createDataFrame([(node, 9, *bits) for node in range(21)],
+                                  "node long, size int, outline array<long>, odd array<long>")
+    places = members.groupBy("node").agg(F.collect_list("region").alias("regions"))
+    stars = spark.createDataFrame([(node, 0) for node in range(1, 20)], "a long, b long")
+    for attempt in range(4):  # whichever node comes first, only node 20 is apart
+        found, undecided, last = near_copies.compare(places, marks, members, stars, attempt, None)
+        assert (found.count(), undecided, last) == (20, 20, False)
+    assert compared == [1, 1, 1, 1]
+
+
 def test_near_copies_match_all_pairs(documents):
     rows = corpus()
     sets = {doc_id: shingles(text) for doc_id, text in rows}
